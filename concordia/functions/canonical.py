@@ -65,6 +65,22 @@ def _strip_fraction_zeros(text: Column) -> Column:
     return F.when(stripped == "-0", F.lit("0")).otherwise(stripped)
 
 
+def _plain_decimal(value: Column, scale: int) -> Column:
+    """Plain text of a decimal, never in exponent form.
+
+    Under ANSI evaluation (Spark's default) a decimal casts to its plain
+    string; otherwise a scale above 6 can come out as '0E-9', so the value
+    is printed with format_number and its grouping commas removed.
+    """
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    ansi = spark is None or str(spark.conf.get("spark.sql.ansi.enabled", "true")).lower() == "true"
+    if ansi or scale <= 6:
+        return value.cast("string")
+    return F.regexp_replace(F.format_number(value, scale), ",", "")
+
+
 def render_number(col: Column, dtype: T.DataType) -> Column:
     """Plain decimal text of a numeric column; NULL stays NULL."""
     if isinstance(dtype, INTEGRAL_TYPES):
@@ -76,29 +92,42 @@ def render_number(col: Column, dtype: T.DataType) -> Column:
             # round() on decimals is half-up (away from zero) and exact.
             value = F.round(col, FRACTION_DIGITS)
             scale = FRACTION_DIGITS
-        # format_number prints a decimal exactly, without exponent, whatever
-        # the ANSI setting; its grouping commas are removed again.
-        text = F.regexp_replace(F.format_number(value, scale), ",", "")
-        return _strip_fraction_zeros(text)
+        return _strip_fraction_zeros(_plain_decimal(value, scale))
     if isinstance(dtype, T.FloatType):
         # A float is first taken as its own shortest text, then as a double.
         col = col.cast("string").cast("double")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        # '%.9f' rounds the decimal digits of the value half-up and keeps
-        # NaN, Infinity and -Infinity as names.
-        text = F.format_string(f"%.{FRACTION_DIGITS}f", col)
+        # A double casts to decimal through its decimal digits, rounded
+        # half-up to 9 places.  Values of 1e29 or more do not fit
+        # decimal(38,9) and take the slower formatter, which rounds alike.
+        fits = F.abs(col) < F.lit(1e29)
+        as_decimal = _plain_decimal(col.cast(f"decimal(38,{FRACTION_DIGITS})"), FRACTION_DIGITS)
+        big = F.format_string(f"%.{FRACTION_DIGITS}f", col)
+        special = F.isnan(col) | (F.abs(col) == F.lit(float("inf")))
+        text = F.when(special, col.cast("string")).when(fits, as_decimal).otherwise(big)
         return F.when(col.isNotNull(), _strip_fraction_zeros(text))
     raise TypeError(f"not a numeric type: {dtype}")
 
 
+def _clock(date_text: Column, hours: Column, minutes: Column, seconds: Column, millis: Column) -> Column:
+    """yyyy-MM-ddTHH:mm:ss.SSS from a date text and clock fields."""
+
+    def pad(c: Column, n: int) -> Column:
+        return F.lpad(c.cast("string"), n, "0")
+
+    return F.concat(
+        date_text, F.lit("T"), pad(hours, 2), F.lit(":"), pad(minutes, 2), F.lit(":"),
+        pad(seconds, 2), F.lit("."), pad(millis, 3),
+    )
+
+
 def _render_instant(ts: Column) -> Column:
     """yyyy-MM-ddTHH:mm:ss.SSS of a zoned timestamp, in UTC, in any session zone."""
     # Epoch seconds and microseconds are absolute; all arithmetic below stays
     # exact (seconds fit a double's 53 bits, time of day is below 2^37).
     days = F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int")
     time_of_day = F.pmod(F.unix_micros(ts), F.lit(_MICROS_PER_DAY))
-    return F.format_string(
-        "%sT%02d:%02d:%02d.%03d",
+    return _clock(
         F.date_from_unix_date(days).cast("string"),
         (time_of_day / F.lit(3_600_000_000)).cast("int"),
         F.pmod((time_of_day / F.lit(60_000_000)).cast("long"), F.lit(60)),
@@ -115,17 +144,10 @@ def render_datetime(col: Column, dtype: T.DataType) -> Column:
         # Built from the stored fields; date_format would pass the value
         # through the session time zone and shift it in a DST gap.
         millis = F.pmod(
-            F.floor(F.date_part(F.lit("SECOND"), col) * F.lit(1000)).cast("long"),
-            F.lit(1000),
+            F.floor(F.date_part(F.lit("SECOND"), col) * F.lit(1000)).cast("long"), F.lit(1000)
         )
-        return F.when(col.isNotNull(), F.format_string(
-            "%sT%02d:%02d:%02d.%03d",
-            col.cast("date").cast("string"),
-            F.hour(col),
-            F.minute(col),
-            F.second(col),
-            millis,
-        ))
+        text = _clock(col.cast("date").cast("string"), F.hour(col), F.minute(col), F.second(col), millis)
+        return F.when(col.isNotNull(), text)
     if isinstance(dtype, T.DateType):
         return F.concat(col.cast("string"), F.lit("T00:00:00.000"))
     raise TypeError(f"not a date or timestamp type: {dtype}")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from concordia.functions.canonical import canonical_row, hash32, render_value
 from concordia.operators.chunking import assign_chunks, null_last_key, search_bounds
+from concordia.session import spread
 
 ORDER_KEY = "key"
 ORDER_KEY_TEXT = "key_text"
@@ -79,6 +80,7 @@ def hashed_rows(
 ) -> DataFrame:
     """Key columns plus ``row_hash`` (and the canonical ``row`` / full MD5 ``digest``)."""
     key = resolve_columns(df, key)
+    df = spread(df)
     row = canonical_row(
         df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape
     )

@@ -21,6 +21,7 @@ from concordia.functions.canonical import (
     rendered_fields,
 )
 from concordia.operators.checksums import RowOptions, resolve_columns
+from concordia.session import spread
 
 KINDS = ("missing", "extra", "changed", "duplicate")
 
@@ -36,6 +37,7 @@ def key_states(df: DataFrame, key: Sequence[str], rows: RowOptions = RowOptions(
     differently named keys line up by position.
     """
     key = resolve_columns(df, key)
+    df = spread(df)
     digest = F.md5(
         canonical_row(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)
     )
@@ -232,6 +234,7 @@ def hash_collisions(df: DataFrame, rows: RowOptions = RowOptions()) -> DataFrame
     Distinct rows are told apart by the full 128-bit MD5 of their canonical
     text, so only (hash, digest) pairs are shuffled, never the text.
     """
+    df = spread(df)
     row = canonical_row(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)
     pairs = df.select(hash32(row).alias("row_hash"), F.md5(row).alias("digest")).distinct()
     return (

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def active_session() -> SparkSession:
@@ -43,3 +44,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for this run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/concordia-{name}-{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A small table stored as one file with one row group is scanned by a
+    single task, which then renders and hashes every row alone.  Such an
+    input is hash-partitioned on all its columns (deterministic, so a retried
+    task sees the same rows) before the per-row work.  Large inputs already
+    arrive in many splits and are left untouched: no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
