@@ -58,11 +58,8 @@ def type_class(dtype: T.DataType) -> str:
 
 
 def _strip_fraction_zeros(text: Column) -> Column:
-    """'100.000' -> '100', '1.500' -> '1.5', '-0.000' -> '0'; text without '.' is kept."""
-    stripped = F.when(
-        text.contains("."), F.regexp_replace(text, r"\.?0+$", "")
-    ).otherwise(text)
-    return F.when(stripped == "-0", F.lit("0")).otherwise(stripped)
+    """'100.000' -> '100', '1.500' -> '1.5'.  Only for text that has a '.'."""
+    return F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
 
 
 def _plain_decimal(value: Column, scale: int) -> Column:
@@ -92,20 +89,25 @@ def render_number(col: Column, dtype: T.DataType) -> Column:
             # round() on decimals is half-up (away from zero) and exact.
             value = F.round(col, FRACTION_DIGITS)
             scale = FRACTION_DIGITS
-        return _strip_fraction_zeros(_plain_decimal(value, scale))
+        # A decimal has no negative zero, so only fraction zeros go.
+        text = _plain_decimal(value, scale)
+        return _strip_fraction_zeros(text) if scale > 0 else text
     if isinstance(dtype, T.FloatType):
         # A float is first taken as its own shortest text, then as a double.
         col = col.cast("string").cast("double")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         # A double casts to decimal through its decimal digits, rounded
-        # half-up to 9 places.  Values of 1e29 or more do not fit
-        # decimal(38,9) and take the slower formatter, which rounds alike.
-        fits = F.abs(col) < F.lit(1e29)
+        # half-up to 9 places (so -0.0 and -4e-10 become 0).  Values of 1e29
+        # or more do not fit decimal(38,9) and take the slower formatter,
+        # which rounds alike.  Each branch renders its value once.
         as_decimal = _plain_decimal(col.cast(f"decimal(38,{FRACTION_DIGITS})"), FRACTION_DIGITS)
         big = F.format_string(f"%.{FRACTION_DIGITS}f", col)
-        special = F.isnan(col) | (F.abs(col) == F.lit(float("inf")))
-        text = F.when(special, col.cast("string")).when(fits, as_decimal).otherwise(big)
-        return F.when(col.isNotNull(), _strip_fraction_zeros(text))
+        return (
+            F.when(col.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(col) | (F.abs(col) == F.lit(float("inf"))), col.cast("string"))
+            .when(F.abs(col) < F.lit(1e29), _strip_fraction_zeros(as_decimal))
+            .otherwise(_strip_fraction_zeros(big))
+        )
     raise TypeError(f"not a numeric type: {dtype}")
 
 
@@ -141,13 +143,12 @@ def render_datetime(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
         return F.when(col.isNotNull(), _render_instant(col))
     if isinstance(dtype, T.TimestampNTZType):
-        # Built from the stored fields; date_format would pass the value
-        # through the session time zone and shift it in a DST gap.
-        millis = F.pmod(
-            F.floor(F.date_part(F.lit("SECOND"), col) * F.lit(1000)).cast("long"), F.lit(1000)
-        )
-        text = _clock(col.cast("date").cast("string"), F.hour(col), F.minute(col), F.second(col), millis)
-        return F.when(col.isNotNull(), text)
+        # The string form of a value without zone is its stored fields
+        # ('yyyy-MM-dd HH:mm:ss[.ffffff]'), whatever the session time zone;
+        # date_format would pass it through the session zone instead.
+        text = col.cast("string")
+        millis = F.rpad(F.substring(text, 21, 3), 3, "0")
+        return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), millis)
     if isinstance(dtype, T.DateType):
         return F.concat(col.cast("string"), F.lit("T00:00:00.000"))
     raise TypeError(f"not a date or timestamp type: {dtype}")
