@@ -94,16 +94,16 @@ def checksum_size_gate(spark: SparkSession, data_dir: str, max_rows: int | None
 
 def pair_chunk_sums(source: DataFrame, target: DataFrame, spec) -> DataFrame:
     """recon_chunks rows of one pair: both sides labelled by the pair's source name."""
-    parts = []
-    for side, df, key in (("source", source, spec.key), ("target", target, spec.target_key or spec.key)):
-        sums = cs.chunk_sums(cs.chunked_rows(df, cs.ChunkSpec(tuple(key), spec.chunks)))
-        parts.append(
-            sums.select(
-                F.lit(side).alias("side"), F.lit(spec.source_schema).alias("schema_name"),
-                F.lit(spec.source_table).alias("table_name"), "chunk_id", "chunk_sum", "rows_in_chunk",
-            )
-        )
-    return _union(parts)
+    sums = cs.side_chunk_sums(
+        [
+            ("source", source, cs.ChunkSpec(tuple(spec.key), spec.chunks)),
+            ("target", target, cs.ChunkSpec(tuple(spec.target_key or spec.key), spec.chunks)),
+        ]
+    )
+    return sums.select(
+        "side", F.lit(spec.source_schema).alias("schema_name"), F.lit(spec.source_table).alias("table_name"),
+        "chunk_id", "chunk_sum", "rows_in_chunk",
+    )
 
 
 def _orders_pair(spark, data_dir):
@@ -130,8 +130,9 @@ def chunk_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def mismatched_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks of APP.ORDERS whose sums or counts differ between the sides."""
     spec, src, tgt = _orders_pair(spark, data_dir)
-    s = cs.chunk_sums(cs.chunked_rows(src, cs.ChunkSpec(spec.key, spec.chunks)))
-    t = cs.chunk_sums(cs.chunked_rows(tgt, cs.ChunkSpec(spec.target_key, spec.chunks)))
+    sums = pair_chunk_sums(src, tgt, spec)
+    s = sums.where(F.col("side") == "source")
+    t = sums.where(F.col("side") == "target")
     return cs.compare_chunk_sums(s, t).select(
         F.lit(spec.source_schema).alias("schema_name"), F.lit(spec.source_table).alias("table_name"), "*"
     )

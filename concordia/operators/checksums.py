@@ -225,3 +225,47 @@ def assign_shared_chunks(
     return hashed.withColumn(
         "chunk_id", search_bounds(value, bounds, default=last_chunk, literal_type=value_type)
     )
+
+
+# --- several sides in one sort -------------------------------------------
+
+
+def _positional(df: DataFrame, spec: ChunkSpec, label: str) -> DataFrame:
+    """Hashed rows of one side with key columns renamed ``__k0..`` and a side label."""
+    key = resolve_columns(df, spec.key)
+    hashed = hashed_rows(df, key, spec.rows, keep_row=spec.order == ORDER_ROW_HASH)
+    cols = [F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(key)]
+    extra = ["row"] if spec.order == ORDER_ROW_HASH else []
+    return hashed.select(F.lit(label).alias("__side"), *cols, "row_hash", *extra)
+
+
+def side_chunk_sums(sides: Sequence[tuple[str, DataFrame, ChunkSpec]]) -> DataFrame:
+    """``side, chunk_id, chunk_sum, rows_in_chunk`` for several sides.
+
+    Each side is chunked on its own, in its own key order.  When the sides
+    share the chunk count, the order mode and the key types, they are
+    ranked in one distributed sort and one checkpoint (grouped by side),
+    which halves the passes for a pair; otherwise each side is sorted alone.
+    """
+    parts = [_positional(df, spec, label) for label, df, spec in sides]
+    specs = [spec for _, _, spec in sides]
+    same_shape = (
+        len({(s.chunks, s.order) for s in specs}) == 1
+        and len({tuple(f.dataType.simpleString() for f in p.schema.fields) for p in parts}) == 1
+    )
+    groups = [parts] if same_shape else [[p] for p in parts]
+    out = None
+    for group in groups:
+        union = group[0]
+        for p in group[1:]:
+            union = union.unionByName(p)
+        width = len([c for c in union.columns if c.startswith("__k")])
+        spec = specs[0] if same_shape else specs[parts.index(group[0])]
+        order = order_columns(union, [f"__k{i}" for i in range(width)], spec.order)
+        chunked = assign_chunks(union, order, spec.chunks, group="__side")
+        sums = chunked.groupBy(F.col("__side").alias("side"), "chunk_id").agg(
+            F.sum("row_hash").cast("long").alias("chunk_sum"),
+            F.count(F.lit(1)).alias("rows_in_chunk"),
+        )
+        out = sums if out is None else out.unionByName(sums)
+    return out

@@ -11,10 +11,12 @@ Here the same result is built from a distributed sort instead:
    rows consecutively; the result is checkpointed to the shared checkpoint
    folder, so the sampled range boundaries are fixed once and a lost
    executor cannot produce a second, different order.
-3. Per-partition row counts (one row per partition) give each partition's
-   offset and the total N; the global zero-based rank is offset plus local
-   position.  This small table is broadcast; its size is bounded by the
-   number of partitions, not by the data.
+3. Per-partition row counts and first positions (one row per partition)
+   give each partition's offset and the total N; the global zero-based rank
+   is offset plus position within the partition.  This small table is
+   broadcast; its size is bounded by the number of partitions, not by the
+   data.  Several groups (say the two sides of a pair) can be ranked in the
+   same sort, each on its own.
 4. With q, r = divmod(N, n), the first r chunks take q + 1 rows and the rest
    q, exactly as SQL ``NTILE``.
 
@@ -39,7 +41,6 @@ _COUNT = "__count"
 _OFFSET = "__offset"
 _TOTAL = "__total"
 _RANK = "__rank"
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def chunk_of_rank(rank: Column, total: Column, n: int) -> Column:
@@ -52,50 +53,67 @@ def chunk_of_rank(rank: Column, total: Column, n: int) -> Column:
     return F.when(rank < big, first).otherwise(rest).cast("int")
 
 
-def global_rank(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def global_rank(
+    df: DataFrame, order: Sequence[Column], group: str | None = None
+) -> DataFrame:
     """``df`` plus ``__rank`` (0-based position in ``order``) and ``__total``.
 
-    The sorted projection is checkpointed; pass only the columns needed.
+    With ``group`` the rows of each group value are ranked on their own
+    (``__total`` is the group's row count), all groups in one sort and one
+    checkpoint.  The sorted projection is checkpointed; pass only the
+    columns needed.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    groups = [F.col(f"`{group}`")] if group else []
     sorted_rows = (
         df.withColumn(_ROW_ID, F.monotonically_increasing_id())
-        .sort(*order, F.col(_ROW_ID))
+        .sort(*groups, *order, F.col(_ROW_ID))
         .drop(_ROW_ID)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = sorted_rows.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
-    # One row per partition: bounded by the partition count, safe to order
-    # in one task and to broadcast.
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*groups, F.col(_PART)]
+    counts = sorted_rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(_COUNT), F.min(_POS).alias("__first")
+    )
+    # One row per (group, partition): bounded by the partition count times
+    # the number of groups, safe to order in one task and to broadcast.
+    by_group = Window.partitionBy(*groups)
+    running = by_group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
+        *groups,
         _PART,
+        "__first",
         F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET),
-        F.sum(_COUNT).over(Window.partitionBy()).alias(_TOTAL),
+        F.sum(_COUNT).over(by_group).alias(_TOTAL),
     )
-    local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), _LOCAL_BITS)
+    join_on = [group, _PART] if group else [_PART]
     return (
-        sorted_rows.join(F.broadcast(offsets), _PART)
-        .withColumn(_RANK, F.col(_OFFSET) + local)
-        .drop(_PART, _POS, _OFFSET)
+        sorted_rows.join(F.broadcast(offsets), join_on)
+        .withColumn(_RANK, F.col(_OFFSET) + F.col(_POS) - F.col("__first"))
+        .drop(_PART, _POS, _OFFSET, "__first")
     )
 
 
 def assign_chunks(
-    df: DataFrame, order: Sequence[Column], n: int, *, name: str = "chunk_id"
+    df: DataFrame,
+    order: Sequence[Column],
+    n: int,
+    *,
+    name: str = "chunk_id",
+    group: str | None = None,
 ) -> DataFrame:
     """Add ``chunk_id`` (1..min(n, N)) to every row of ``df`` in ``order``.
 
     ``order`` must be a total order up to rows that are identical in every
-    column of ``df``.  An empty input gives an empty output; ``n < 1`` is an
-    error.
+    column of ``df``.  With ``group``, each group value is chunked on its
+    own.  An empty input gives an empty output; ``n < 1`` is an error.
     """
     if n < 1:
         raise ValueError(f"chunk count must be at least 1, got {n}")
-    ranked = global_rank(df, order)
+    ranked = global_rank(df, order, group)
     return ranked.withColumn(name, chunk_of_rank(F.col(_RANK), F.col(_TOTAL), n)).drop(
         _RANK, _TOTAL
     )

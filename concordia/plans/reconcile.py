@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from concordia.operators.checksums import (
     ChunkSpec,
     RowOptions,
+    ORDER_KEY,
     chunk_sums,
     chunked_rows,
-    compare_chunk_sums,
-    ORDER_KEY,
+    side_chunk_sums,
 )
 from concordia.operators.integrity import orphan_count
 from concordia.sinks.reports import FK_REPORT_SCHEMA, REPORT_SCHEMAS, write_reports
@@ -127,8 +127,14 @@ def compare_frames(
             target_rows = target.count()
             status = DIFF if source_rows != target_rows else SKIPPED
             return PairResult(spec, status, source_rows, target_rows, None, counted=True)
-    src = side_checksums(source, ChunkSpec(tuple(spec.key), spec.chunks, order, rows))
-    tgt = side_checksums(target, ChunkSpec(tuple(target_key), spec.chunks, order, rows))
+    sums = side_chunk_sums(
+        [
+            ("source", source, ChunkSpec(tuple(spec.key), spec.chunks, order, rows)),
+            ("target", target, ChunkSpec(tuple(target_key), spec.chunks, order, rows)),
+        ]
+    ).orderBy("side", "chunk_id").collect()
+    src = [(r["chunk_id"], r["chunk_sum"], r["rows_in_chunk"]) for r in sums if r["side"] == "source"]
+    tgt = [(r["chunk_id"], r["chunk_sum"], r["rows_in_chunk"]) for r in sums if r["side"] == "target"]
     diff = mismatched(src, tgt)
     source_rows = sum(c[2] for c in src)
     target_rows = sum(c[2] for c in tgt)
