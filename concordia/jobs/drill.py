@@ -67,8 +67,9 @@ def at_or_after(col: Column, dtype: T.DataType, instant: dt.datetime) -> Column:
     """``col >= instant``; a timestamp without zone or a date is read as UTC."""
     naive = instant.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(dtype, T.TimestampType):
-        micros = int((instant - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
-        return F.unix_micros(col) >= F.lit(micros)
+        # An aware datetime literal is an absolute instant; a plain
+        # comparison lets the Parquet scan skip row groups.
+        return col >= F.lit(instant)
     if isinstance(dtype, T.TimestampNTZType):
         return col >= F.lit(naive).cast("timestamp_ntz")
     if isinstance(dtype, T.DateType):
@@ -82,8 +83,8 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     inserted = at_or_after(F.col("ORDER_DATE"), types["ORDER_DATE"], CUTOVER)
     updated = at_or_after(F.col("UPDATED_AT"), types["UPDATED_AT"], CUTOVER)
-    reason = F.when(inserted, "inserted").when(updated, "updated")
-    return df.select("ORDER_ID", reason.alias("reason")).where(F.col("reason").isNotNull())
+    late = df.where(inserted | updated)  # plain comparisons: pushed to the scan
+    return late.select("ORDER_ID", F.when(inserted, "inserted").otherwise("updated").alias("reason"))
 
 
 def bisect_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

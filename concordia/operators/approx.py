@@ -80,7 +80,9 @@ def sampled_mismatch_rate(
     width = len(key)
     sampled = key_states(source.sample(withReplacement=False, fraction=fraction, seed=seed), key, rows)
     names = [f"__k{i}" for i in range(width)]
-    tgt = key_states(target, target_key, rows).join(sampled.select(*names), names, "left_semi")
+    # Only target rows whose key was sampled are rendered and grouped.
+    wanted = sampled.select(*[F.col(n).alias(k) for n, k in zip(names, target_key)])
+    tgt = key_states(target.join(wanted, list(target_key), "left_semi"), target_key, rows)
     t = tgt.select(*names, F.col("__rows").alias("__trows"), F.col("__digest").alias("__tdigest"))
     joined = sampled.join(t, names, "left")
     bad = (

@@ -17,10 +17,14 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def compare_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row: source_rows, target_rows, status MATCH or DIFF."""
-    s = row_count(source).select(F.col("rows").alias("source_rows"))
-    t = row_count(target).select(F.col("rows").alias("target_rows"))
-    joined = s.crossJoin(t)  # one row on each side
-    return joined.select(
+    labelled = row_count(source).select(F.lit("source").alias("side"), "rows").unionByName(
+        row_count(target).select(F.lit("target").alias("side"), "rows")
+    )
+    both = labelled.agg(
+        F.max(F.when(F.col("side") == "source", F.col("rows"))).alias("source_rows"),
+        F.max(F.when(F.col("side") == "target", F.col("rows"))).alias("target_rows"),
+    )
+    return both.select(
         "source_rows",
         "target_rows",
         F.when(F.col("source_rows") == F.col("target_rows"), "MATCH").otherwise("DIFF").alias("status"),

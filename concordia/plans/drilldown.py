@@ -15,18 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordia.operators.checksums import (
-    ChunkSpec,
+    ORDER_KEY,
     RowOptions,
     assign_shared_chunks,
     chunk_sums,
-    chunked_rows,
     compare_chunk_sums,
     hashed_rows,
+    order_columns,
     resolve_columns,
     source_bounds,
 )
-from concordia.operators.chunking import chunk_of_rank, global_rank
-from concordia.operators.diff import classify, key_states
+from concordia.operators.chunking import assign_chunks, chunk_of_rank, global_rank
+from concordia.operators.diff import classify
 
 _MISMATCH_SCHEMA = (
     "chunk_id int, source_sum bigint, target_sum bigint, source_rows bigint, target_rows bigint"
@@ -34,7 +34,13 @@ _MISMATCH_SCHEMA = (
 
 
 class SharedChunks:
-    """Shared-bound chunk assignment of a pair (bounds come from the source)."""
+    """Shared-bound chunk assignment of a pair (bounds come from the source).
+
+    Each side is rendered and hashed once into a narrow checkpointed
+    projection (key, row hash, MD5 digest of the row); the bounds, the chunk
+    sums and the row classification all read that projection, never the
+    wide table again.
+    """
 
     def __init__(
         self,
@@ -48,8 +54,13 @@ class SharedChunks:
         self.source, self.target, self.rows = source, target, rows
         self.key = resolve_columns(source, key)
         self.target_key = resolve_columns(target, target_key or key)
-        chunked = chunked_rows(source, ChunkSpec(tuple(self.key), chunks, rows=rows))
-        self.bounds, self.last_chunk = source_bounds(chunked, self.key)
+        names = [f"__k{i}" for i in range(len(self.key))]
+        self.names = names
+        self.src = _narrow(source, self.key, names, rows)
+        self.tgt = _narrow(target, self.target_key, names, rows)
+        order = order_columns(self.src, names, ORDER_KEY)
+        chunked = assign_chunks(self.src, order, chunks)
+        self.bounds, self.last_chunk = source_bounds(chunked, names)
 
     def assign(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
         return assign_shared_chunks(df, key, self.bounds, self.last_chunk)
@@ -59,8 +70,8 @@ class SharedChunks:
         spark = self.source.sparkSession
         if self.last_chunk == 0:
             return spark.createDataFrame([], _MISMATCH_SCHEMA)
-        src = self.assign(hashed_rows(self.source, self.key, self.rows), self.key)
-        tgt = self.assign(hashed_rows(self.target, self.target_key, self.rows), self.target_key)
+        src = self.assign(self.src, self.names)
+        tgt = self.assign(self.tgt, self.names)
         return compare_chunk_sums(chunk_sums(src), chunk_sums(tgt))
 
     def flagged(self) -> list[int]:
@@ -70,13 +81,25 @@ class SharedChunks:
     def row_diff(self, flagged: Sequence[int] | None = None) -> DataFrame:
         """Differing keys of the flagged chunks with their kind."""
         flagged = self.flagged() if flagged is None else list(flagged)
-        src = self.assign(self.source, self.key).where(F.col("chunk_id").isin(flagged))
-        tgt = self.assign(self.target, self.target_key).where(F.col("chunk_id").isin(flagged))
-        src, tgt = src.drop("chunk_id"), tgt.drop("chunk_id")
-        out = classify(key_states(src, self.key, self.rows), key_states(tgt, self.target_key, self.rows), len(self.key))
+
+        def states(df: DataFrame) -> DataFrame:
+            inside = self.assign(df, self.names).where(F.col("chunk_id").isin(flagged))
+            return inside.groupBy(*self.names).agg(
+                F.count(F.lit(1)).alias("__rows"), F.min("digest").alias("__digest")
+            )
+
+        out = classify(states(self.src), states(self.tgt), len(self.key))
         return out.select(*[F.col(f"__k{i}").alias(k) for i, k in enumerate(self.key)], "kind")
 
 
+def _narrow(df: DataFrame, key: Sequence[str], names: Sequence[str], rows: RowOptions) -> DataFrame:
+    """Key columns renamed ``__k0..``, row hash and digest, checkpointed once."""
+    hashed = hashed_rows(df, key, rows, keep_digest=True)
+    return hashed.select(
+        *[F.col(f"`{k}`").alias(n) for k, n in zip(key, names)], "row_hash", "digest"
+    ).checkpoint(eager=True)
+
+
 def bisect_mismatches(
     source: DataFrame,
     target: DataFrame,
@@ -108,13 +131,14 @@ def bisect_mismatches(
     if shared.last_chunk == 0:
         return spark.createDataFrame([], schema)
 
-    # Source rows with their global rank in (key, row_hash) order.
-    src_h = hashed_rows(source, [key], rows).withColumnRenamed(key, "k")
+    # Source rows with their global rank in (key, row_hash) order, from the
+    # narrow projections the shared chunking already made.
+    src_h = shared.src.select(F.col("__k0").alias("k"), "row_hash")
     ranked = global_rank(src_h, [F.col("k").asc_nulls_last(), F.col("row_hash").asc()])
     src = shared.assign(ranked, ["k"]).select(
         "k", "row_hash", F.col("__rank").alias("rank"), F.array(F.col("chunk_id")).alias("path")
     )
-    tgt_h = hashed_rows(target, [target_key], rows).withColumnRenamed(target_key, "k")
+    tgt_h = shared.tgt.select(F.col("__k0").alias("k"), "row_hash")
     tgt = shared.assign(tgt_h, ["k"]).select("k", "row_hash", F.array(F.col("chunk_id")).alias("path"))
 
     finals = []
