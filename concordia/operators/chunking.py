@@ -54,17 +54,27 @@ def chunk_of_rank(rank: Column, total: Column, n: int) -> Column:
 
 
 def global_rank(
-    df: DataFrame, order: Sequence[Column], group: str | None = None
+    df: DataFrame,
+    order: Sequence[Column],
+    group: str | None = None,
+    *,
+    materialized: bool = False,
 ) -> DataFrame:
     """``df`` plus ``__rank`` (0-based position in ``order``) and ``__total``.
 
     With ``group`` the rows of each group value are ranked on their own
     (``__total`` is the group's row count), all groups in one sort and one
-    checkpoint.  The sorted projection is checkpointed; pass only the
-    columns needed.
+    checkpoint.  Pass only the columns needed.
+
+    A range-partitioned sort reads its input twice (a sampling pass over
+    every row, then the shuffle), so unless ``materialized`` says the input
+    is already a checkpoint, the narrow input is checkpointed first: the
+    wide source is scanned and rendered once.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    if not materialized:
+        df = df.checkpoint(eager=True)
     groups = [F.col(f"`{group}`")] if group else []
     sorted_rows = (
         df.withColumn(_ROW_ID, F.monotonically_increasing_id())
@@ -104,6 +114,7 @@ def assign_chunks(
     *,
     name: str = "chunk_id",
     group: str | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``chunk_id`` (1..min(n, N)) to every row of ``df`` in ``order``.
 
@@ -113,7 +124,7 @@ def assign_chunks(
     """
     if n < 1:
         raise ValueError(f"chunk count must be at least 1, got {n}")
-    ranked = global_rank(df, order, group)
+    ranked = global_rank(df, order, group, materialized=materialized)
     return ranked.withColumn(name, chunk_of_rank(F.col(_RANK), F.col(_TOTAL), n)).drop(
         _RANK, _TOTAL
     )

@@ -59,7 +59,7 @@ class SharedChunks:
         self.src = _narrow(source, self.key, names, rows)
         self.tgt = _narrow(target, self.target_key, names, rows)
         order = order_columns(self.src, names, ORDER_KEY)
-        chunked = assign_chunks(self.src, order, chunks)
+        chunked = assign_chunks(self.src, order, chunks, materialized=True)
         self.bounds, self.last_chunk = source_bounds(chunked, names)
 
     def assign(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -134,7 +134,7 @@ def bisect_mismatches(
     # Source rows with their global rank in (key, row_hash) order, from the
     # narrow projections the shared chunking already made.
     src_h = shared.src.select(F.col("__k0").alias("k"), "row_hash")
-    ranked = global_rank(src_h, [F.col("k").asc_nulls_last(), F.col("row_hash").asc()])
+    ranked = global_rank(src_h, [F.col("k").asc_nulls_last(), F.col("row_hash").asc()], materialized=True)
     src = shared.assign(ranked, ["k"]).select(
         "k", "row_hash", F.col("__rank").alias("rank"), F.array(F.col("chunk_id")).alias("path")
     )
