@@ -72,7 +72,7 @@ def _plain_decimal(value: Column, scale: int) -> Column:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    ansi = spark is None or str(spark.conf.get("spark.sql.ansi.enabled", "true")).lower() == "true"
+    ansi = spark is not None and str(spark.conf.get("spark.sql.ansi.enabled", "true")).lower() == "true"
     if ansi or scale <= 6:
         return value.cast("string")
     return F.regexp_replace(F.format_number(value, scale), ",", "")

@@ -34,6 +34,10 @@ from concordia.sources.catalog import discover_foreign_keys, read_table_map
 from concordia.sources.tables import scan_query
 
 
+# Pairs reconciled at the same time by the schema-wide jobs.
+PARALLEL_PAIRS = 4
+
+
 def _orders(spark, data_dir):
     return read(spark, data_dir, "src_orders"), read(spark, data_dir, "tgt_orders")
 
@@ -145,6 +149,7 @@ def run_schema(
         out_dir=folder,
         extra_reports=extra,
         on_pair_done=on_pair_done,
+        max_parallel_pairs=PARALLEL_PAIRS,
     )
 
 
@@ -211,7 +216,7 @@ def reconcile_mapped(spark: SparkSession, data_dir: str, out_dir: str | None = N
     run = reconcile_pairs(
         spark, specs, source_side(spark, data_dir), target_side(spark, data_dir),
         target_catalog=target_catalog(spark, data_dir), out_dir=folder,
-        extra_reports={"invalid_mappings": invalid_report},
+        extra_reports={"invalid_mappings": invalid_report}, max_parallel_pairs=PARALLEL_PAIRS,
     )
     rows = [
         (r.spec.source_schema, r.spec.source_table, r.spec.target_schema, r.spec.target_table,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -228,6 +229,7 @@ def reconcile_pairs(
     out_dir: str | None = None,
     extra_reports: dict[str, DataFrame] | None = None,
     on_pair_done: Callable[[int, PairResult], None] | None = None,
+    max_parallel_pairs: int = 1,
 ) -> RunResult:
     """Reconcile each pair in turn and build the reports.
 
@@ -237,22 +239,33 @@ def reconcile_pairs(
     With ``max_rows`` a source above that many rows is only counted
     (SKIPPED when the counts agree).  With ``out_dir`` every finished pair is
     saved, a rerun with the same pairs resumes, and the reports are written
-    there as CSV.
+    there as CSV.  ``max_parallel_pairs`` runs that many pairs at once.
     """
     progress = _Progress(
         spark, out_dir, _fingerprint(pairs, {"max_rows": max_rows, "order": order, "rows": asdict(rows)})
     )
-    results: list[PairResult] = []
-    for index, spec in enumerate(pairs):
-        done = progress.load(index)
-        if done is not None:
-            results.append(done)
-            continue
-        result = _reconcile_one(spec, source_side, target_side, target_catalog, max_rows, order, rows)
+    results: list[PairResult | None] = [progress.load(i) for i in range(len(pairs))]
+    pending = [i for i, r in enumerate(results) if r is None]
+
+    def run(index: int) -> PairResult:
+        result = _reconcile_one(pairs[index], source_side, target_side, target_catalog, max_rows, order, rows)
         progress.save(index, result)
-        results.append(result)
-        if on_pair_done is not None:
-            on_pair_done(index, result)
+        return result
+
+    if max_parallel_pairs <= 1:
+        for index in pending:
+            results[index] = run(index)
+            if on_pair_done is not None:
+                on_pair_done(index, results[index])
+    else:
+        # Several pairs in flight at once: each pair's jobs are small next to
+        # a large cluster, so running a few together keeps executors busy.
+        with ThreadPoolExecutor(max_workers=max_parallel_pairs) as pool:
+            futures = {index: pool.submit(run, index) for index in pending}
+            for index in pending:
+                results[index] = futures[index].result()
+                if on_pair_done is not None:
+                    on_pair_done(index, results[index])
     reports = build_reports(spark, results)
     if extra_reports:
         reports.update(extra_reports)

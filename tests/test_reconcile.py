@@ -134,3 +134,10 @@ def test_resume_after_stop_gives_the_same_reports(spark, sides, scratch):
             a = read_csv(spark, f"{scratch}/once/{name}", REPORT_SCHEMAS[name]).collect()
             b = read_csv(spark, f"{folder}/{name}", REPORT_SCHEMAS[name]).collect()
             assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_parallel_pairs_give_the_same_verdicts(spark, sides, scratch):
+    source, target, pairs, catalog = sides
+    one = reconcile_pairs(spark, pairs, source, target, target_catalog=catalog)
+    many = reconcile_pairs(spark, pairs, source, target, target_catalog=catalog, max_parallel_pairs=3)
+    assert [tuple(r) for r in one.verdicts.collect()] == [tuple(r) for r in many.verdicts.collect()]
