@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from concordia.plans.reconcile import (
     verdict_frame,
 )
 from concordia.session import scratch_path
-from concordia.sinks.reports import REPORT_SCHEMAS, write_reports as write_all
+from concordia.sinks.reports import REPORT_SCHEMAS, write_csv
 from concordia.sources.catalog import discover_foreign_keys, read_table_map
 from concordia.sources.tables import scan_query
 
@@ -169,30 +171,35 @@ def write_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def reconcile_drilldown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Differing keys of every discovered pair that does not match."""
+    """Differing keys of every discovered pair that does not match.
+
+    Pairs are drilled into concurrently; the key list can be as large as the
+    tables, so it is checkpointed once and written as a partitioned report.
+    """
     folder = out_dir or scratch_path(spark, "drilldown")
     run = run_schema(spark, data_dir, folder)
     src_side, tgt_side = source_side(spark, data_dir), target_side(spark, data_dir)
-    parts = []
-    for r in run.results:
-        if r.status != DIFF:
-            continue
-        s = r.spec
+
+    def keys_of(result) -> DataFrame:
+        s = result.spec
         src = src_side.read(s.source_schema, s.source_table)
         tgt = tgt_side.read(s.target_schema, s.target_table)
         shared = SharedChunks(src, tgt, list(s.key), list(s.target_key or s.key), s.chunks)
         keys = shared.row_diff()
-        parts.append(
-            keys.select(
-                F.lit(s.source_table).alias("table_name"),
-                key_text_of(keys, shared.key).alias("key_text"),
-                "kind",
-            )
+        return keys.select(
+            F.lit(s.source_table).alias("table_name"),
+            key_text_of(keys, shared.key).alias("key_text"),
+            "kind",
         )
+
+    differing = [r for r in run.results if r.status == DIFF]
+    with ThreadPoolExecutor(max_workers=PARALLEL_PAIRS) as pool:
+        parts = list(pool.map(keys_of, differing))
     out = spark.createDataFrame([], REPORT_SCHEMAS["differing_keys"])
     for p in parts:
         out = out.unionByName(p)
-    write_all({"differing_keys": out}, folder)
+    out = out.checkpoint(eager=True)
+    write_csv(out, f"{folder.rstrip('/')}/differing_keys", single_file=False)
     return out
 
 

@@ -215,16 +215,20 @@ def assign_shared_chunks(
 ) -> DataFrame:
     """``chunk_id`` from source bounds: first bound >= key; above all or NULL: last."""
     key = resolve_columns(hashed, key)
+    quoted = [f"`{k}`" for k in key]
     if len(key) == 1:
-        value = F.col(f"`{key[0]}`")
+        value = F.col(quoted[0])
+        value_sql = quoted[0]
     else:
-        value = F.when(
-            F.exists(F.array(*[F.col(f"`{k}`").isNull() for k in key]), lambda x: x), F.lit(None)
-        ).otherwise(_order_struct(key))
+        any_null = " OR ".join(f"{q} IS NULL" for q in quoted)
+        fields = ", ".join(f"'n{i}', {q} IS NULL, 'v{i}', {q}" for i, q in enumerate(quoted))
+        value_sql = f"(CASE WHEN {any_null} THEN NULL ELSE named_struct({fields}) END)"
+        value = F.expr(value_sql)
     value_type = hashed.select(value.alias("v")).schema[0].dataType
-    return hashed.withColumn(
-        "chunk_id", search_bounds(value, bounds, default=last_chunk, literal_type=value_type)
+    chunk = search_bounds(
+        value, bounds, default=last_chunk, literal_type=value_type, value_sql=value_sql
     )
+    return hashed.withColumn("chunk_id", chunk)
 
 
 # --- several sides in one sort -------------------------------------------

@@ -135,15 +135,72 @@ def null_last_key(columns: Sequence[Column]) -> list[Column]:
     return [c.asc_nulls_last() for c in columns]
 
 
+def sql_literal(value) -> str | None:
+    """A SQL literal for a collected key value, or None when it has no safe form."""
+    import datetime as dt
+    from decimal import Decimal
+
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return str(value)
+    if isinstance(value, float):
+        if value != value or value in (float("inf"), float("-inf")):
+            return None
+        return f"{value!r}D"
+    if isinstance(value, Decimal):
+        return f"{value}BD"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, dt.datetime):
+        return None if value.tzinfo is not None else f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, dt.date):
+        return f"DATE '{value.isoformat()}'"
+    return None
+
+
 def search_bounds(
-    value: Column, bounds: Sequence, *, default: int, literal_type=None
+    value: Column, bounds: Sequence, *, default: int, literal_type=None, value_sql: str | None = None
 ) -> Column:
     """1-based index of the first bound >= ``value`` as a balanced CASE tree.
 
-    ``bounds`` are sorted literals (numbers, strings or tuples given as
-    structs); a value above every bound, or NULL, gets ``default``.  The tree
-    costs log2(len(bounds)) comparisons per row and stays in generated code.
+    ``bounds`` are sorted literals (numbers, strings, dates or tuples given
+    as structs); a value above every bound, or NULL, gets ``default``.  The
+    tree costs log2(len(bounds)) comparisons per row and stays in generated
+    code.  When ``value_sql`` (the value as SQL text) is given and every
+    bound has a plain SQL literal, the tree is written as one SQL
+    expression, which is far cheaper to build than a tree of Column objects.
     """
+    if not bounds:
+        return F.lit(default)
+    type_sql = literal_type.simpleString() if literal_type is not None else None
+
+    def text_of(b) -> str | None:
+        if isinstance(b, tuple):
+            parts = [sql_literal(x) for x in b]
+            if any(p is None for p in parts):
+                return None
+            fields = ", ".join(f"'f{i}', {p}" for i, p in enumerate(parts))
+            struct = f"named_struct({fields})"
+            return f"CAST({struct} AS {type_sql})" if type_sql else struct
+        lit = sql_literal(b)
+        if lit is None:
+            return None
+        return f"CAST({lit} AS {type_sql})" if type_sql else lit
+
+    texts = [text_of(b) for b in bounds] if value_sql else None
+    if texts is not None and all(t is not None for t in texts):
+
+        def build_sql(lo: int, hi: int) -> str:
+            if lo == hi:
+                return str(hi + 1) if hi < len(bounds) else str(default)
+            mid = (lo + hi) // 2
+            return f"CASE WHEN {value_sql} <= {texts[mid]} THEN {build_sql(lo, mid)} ELSE {build_sql(mid + 1, hi)} END"
+
+        tree = build_sql(0, len(bounds))
+        return F.expr(f"CAST(CASE WHEN ({value_sql}) IS NULL THEN {default} ELSE {tree} END AS INT)")
 
     def lit_of(b) -> Column:
         out = F.struct(*[F.lit(x) for x in b]) if isinstance(b, tuple) else F.lit(b)
@@ -158,6 +215,4 @@ def search_bounds(
             build(mid + 1, hi)
         )
 
-    if not bounds:
-        return F.lit(default)
     return F.when(value.isNull(), F.lit(default)).otherwise(build(0, len(bounds))).cast("int")

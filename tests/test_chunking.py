@@ -98,3 +98,23 @@ def test_search_bounds_matches_brute_force(spark):
         return 9
 
     assert got == [expected(v) for v in values]
+
+
+def test_search_bounds_as_sql_text_matches_brute_force(spark):
+    bounds = ["b", "b", "d's", "k\\\\z", "x"]
+    values = ["a", "b", "c", "d's", "e", "k", "k\\\\z", "l", "x", "y", None]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [
+        r[0]
+        for r in df.select(search_bounds(F.col("s"), bounds, default=7, value_sql="`s`")).collect()
+    ]
+
+    def expected(v):
+        if v is None:
+            return 7
+        for i, b in enumerate(bounds):
+            if b >= v:
+                return i + 1
+        return 7
+
+    assert got == [expected(v) for v in values]
