@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,10 +140,17 @@ def mismatched_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """recon_chunks: chunk sums of both sides of all three pairs."""
-    parts = []
-    for spec in data_pairs():
+    """recon_chunks: chunk sums of both sides of all three pairs.
+
+    Each pair's chunking materialises its sorted keys when it is built, so
+    the pairs are built concurrently and their small sums unioned.
+    """
+
+    def one(spec) -> DataFrame:
         src = read(spark, data_dir, f"src_{spec.source_table.lower()}")
         tgt = read(spark, data_dir, f"tgt_{spec.target_table}")
-        parts.append(pair_chunk_sums(src, tgt, spec))
+        return pair_chunk_sums(src, tgt, spec)
+
+    with ThreadPoolExecutor(max_workers=len(DATA_TABLES)) as pool:
+        parts = list(pool.map(one, data_pairs()))
     return _union(parts)
