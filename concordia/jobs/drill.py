@@ -42,6 +42,12 @@ def column_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.column_diffs(src, tgt, ["ORDER_ID"], changed.select("ORDER_ID"), ["order_id"])
 
 
+def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many changed orders differ in each column, to show which columns the copy damaged."""
+    src, tgt = _orders(spark, data_dir)
+    return diff.column_drift(src, tgt, ["ORDER_ID"], ["order_id"])
+
+
 def diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers of missing, extra, changed, duplicated and equal keys per pair."""
     parts = []

@@ -167,6 +167,24 @@ def column_diffs(
     )
 
 
+def column_drift(
+    source: DataFrame,
+    target: DataFrame,
+    key: Sequence[str],
+    target_key: Sequence[str] | None = None,
+    rows: RowOptions = RowOptions(),
+) -> DataFrame:
+    """Per column position, how many changed keys differ in that column.
+
+    Keys are classified over the whole tables; only keys on both sides once
+    with different rows are compared column by column.
+    """
+    key = resolve_columns(source, key)
+    changed = row_diff(source, target, key, target_key, rows).where(F.col("kind") == "changed")
+    diffs = column_diffs(source, target, key, changed.select(*_cols(key)), target_key, rows)
+    return diffs.groupBy("position", "column_name").agg(F.count(F.lit(1)).alias("changed_rows"))
+
+
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key tuples held by more than one row, with the row count; NULLs group together."""
     key = resolve_columns(df, key)

@@ -115,3 +115,14 @@ def test_key_profile_and_collisions(spark):
         "min_key": "1|1", "max_key": "3|7",
     }
     assert diff.hash_collisions(df).count() == 0
+
+
+def test_column_drift_counts_changed_columns(spark, planted):
+    src, tgt = planted
+    # Change the amount of two more rows so two columns drift.
+    tgt = [(a, b, "9.99" if a in (60, 90) else c, d) for a, b, c, d in tgt]
+    drift = {
+        (r["position"], r["column_name"]): r["changed_rows"]
+        for r in diff.column_drift(as_frame(spark, src), as_frame(spark, tgt), ["id"]).collect()
+    }
+    assert drift == {(2, "name"): 1, (3, "amount"): 2}
