@@ -267,12 +267,97 @@ def rendered_fields(
     escape: bool = True,
 ) -> list[Column]:
     """One canonical field text per column, NULL as the marker, in order."""
+    fields = _fields_sql(df, columns, empty_as_null, escape)
+    if fields is not None:
+        return [F.expr(f) for f in fields]
     return [
         render_field(F.col(f"`{f.name}`"), f.dataType, empty_as_null=empty_as_null, escape=escape)
         for f in _fields(df, columns)
     ]
 
 
+def _ansi_session() -> bool:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark is not None and str(spark.conf.get("spark.sql.ansi.enabled", "true")).lower() == "true"
+
+
+def _strip_sql(text: str) -> str:
+    return f"TRIM(TRAILING '.' FROM TRIM(TRAILING '0' FROM {text}))"
+
+
+def _plain_decimal_sql(value: str, scale: int, ansi: bool) -> str:
+    if ansi or scale <= 6:
+        return f"CAST({value} AS STRING)"
+    return f"regexp_replace(format_number({value}, {scale}), ',', '')"
+
+
+def value_sql(
+    name: str, dtype: T.DataType, *, empty_as_null: bool = False, escape: bool = True, ansi: bool = True
+) -> str | None:
+    """The canonical text of a flat column as Spark SQL text (NULL stays NULL).
+
+    The same rules as ``render_value``, written as one SQL expression so a
+    wide row costs one call to build instead of hundreds; None for nested
+    types, which keep the Column form.
+    """
+    x = "`" + name.replace("`", "``") + "`"
+    if isinstance(dtype, INTEGRAL_TYPES) or isinstance(dtype, T.BooleanType):
+        return f"CAST({x} AS STRING)"
+    if isinstance(dtype, T.DecimalType):
+        scale, value = dtype.scale, x
+        if scale > FRACTION_DIGITS:
+            value, scale = f"ROUND({x}, {FRACTION_DIGITS})", FRACTION_DIGITS
+        text = _plain_decimal_sql(value, scale, ansi)
+        return _strip_sql(text) if scale > 0 else text
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        d = f"CAST(CAST({x} AS STRING) AS DOUBLE)" if isinstance(dtype, T.FloatType) else x
+        as_decimal = _plain_decimal_sql(f"CAST({d} AS DECIMAL(38,{FRACTION_DIGITS}))", FRACTION_DIGITS, ansi)
+        return (
+            f"CASE WHEN {d} IS NULL THEN NULL "
+            f"WHEN isnan({d}) OR abs({d}) = CAST('Infinity' AS DOUBLE) THEN CAST({d} AS STRING) "
+            f"WHEN abs({d}) < CAST(1E29 AS DOUBLE) THEN {_strip_sql(as_decimal)} "
+            f"ELSE {_strip_sql(f'format_string(' + chr(39) + '%.9f' + chr(39) + f', {d})')} END"
+        )
+    if isinstance(dtype, T.TimestampType):
+        tod = f"pmod(unix_micros({x}), {_MICROS_PER_DAY})"
+
+        def pad(v: str, n: int) -> str:
+            return f"lpad(CAST({v} AS STRING), {n}, '0')"
+
+        return (
+            f"CASE WHEN {x} IS NOT NULL THEN concat("
+            f"CAST(date_from_unix_date(CAST(FLOOR(unix_seconds({x}) / 86400) AS INT)) AS STRING), 'T', "
+            f"{pad(f'CAST({tod} / 3600000000 AS INT)', 2)}, ':', "
+            f"{pad(f'pmod(CAST({tod} / 60000000 AS BIGINT), 60)', 2)}, ':', "
+            f"{pad(f'pmod(CAST({tod} / 1000000 AS BIGINT), 60)', 2)}, '.', "
+            f"{pad(f'pmod(CAST({tod} / 1000 AS BIGINT), 1000)', 3)}) END"
+        )
+    if isinstance(dtype, T.TimestampNTZType):
+        t = f"CAST({x} AS STRING)"
+        return f"concat(substring({t}, 1, 10), 'T', substring({t}, 12, 8), '.', rpad(substring({t}, 21, 3), 3, '0'))"
+    if isinstance(dtype, T.DateType):
+        return f"concat(CAST({x} AS STRING), 'T00:00:00.000')"
+    if isinstance(dtype, TEXT_TYPES):
+        text = f"NULLIF(rtrim({x}), '')" if empty_as_null else f"rtrim({x})"
+        return rf"regexp_replace({text}, r'([\\|∅])', r'\\$1')" if escape else text
+    if isinstance(dtype, T.BinaryType):
+        return f"upper(hex({x}))"
+    return None
+
+
+def _fields_sql(df: DataFrame, columns, empty_as_null: bool, escape: bool) -> list[str] | None:
+    ansi = _ansi_session()
+    out = []
+    for f in _fields(df, columns):
+        text = value_sql(f.name, f.dataType, empty_as_null=empty_as_null, escape=escape, ansi=ansi)
+        if text is None:
+            return None
+        out.append(f"coalesce({text}, '{NULL_MARKER}')")
+    return out
+
+
 def canonical_row(
     df: DataFrame,
     columns: Sequence[str | int] | None = None,
@@ -285,6 +370,9 @@ def canonical_row(
     ``columns`` (names or 1-based positions) narrows or reorders the fields;
     by default every column is used in stored order.
     """
+    fields = _fields_sql(df, columns, empty_as_null, escape)
+    if fields is not None:
+        return F.expr(f"concat_ws('{SEPARATOR}', {', '.join(fields)})")
     return F.concat_ws(
         SEPARATOR,
         *rendered_fields(df, columns, empty_as_null=empty_as_null, escape=escape),

@@ -146,3 +146,33 @@ def test_every_type_class_is_covered():
     assert type_class(T.TimestampNTZType()) == "datetime"
     assert type_class(T.StringType()) == "text"
     assert type_class(T.BinaryType()) == "other"
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sql_text_form_equals_column_form(spark, ansi):
+    from decimal import Decimal as D
+
+    from concordia.functions.canonical import value_sql
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        utc = dt.timezone.utc
+        rows = [
+            (1, D("1.50"), D("0.0000000005"), 0.1, 1e30, -0.0, 0.25, "a|b\\\\c∅  ", True,
+             dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 3, 4, 5, 999999), dt.datetime(1969, 12, 31, 23, 59, 59, 1000, tzinfo=utc), bytearray(b"\x00\xff")),
+            (None, None, None, None, float("nan"), float("-inf"), None, "", None, None, None, None, None),
+            (-7, D("-0.00"), D("12.3456789012"), 5e-10, 4e-10, 123456.7, 1.5, "   ", False,
+             dt.date(1, 1, 1), dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 7, 1, tzinfo=utc), bytearray(b"")),
+        ]
+        ddl = ("i int, d decimal(12,2), e decimal(20,10), f double, g double, h double, fl float, s string, "
+               "b boolean, dd date, n timestamp_ntz, t timestamp, bin binary")
+        df = spark.createDataFrame(rows, ddl)
+        for opts in ({}, {"empty_as_null": True}, {"escape": False}):
+            for f in df.schema.fields:
+                text = value_sql(f.name, f.dataType, ansi=ansi == "true", **opts)
+                col = render_value(F.col(f.name), f.dataType, **opts)
+                got = df.select(F.expr(text).alias("a"), col.alias("b")).collect()
+                assert [r["a"] for r in got] == [r["b"] for r in got], (f.name, opts)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
