@@ -30,6 +30,52 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(f"`{n}`") for n in names]
 
 
+_DEFAULTS = {
+    "string": "''", "boolean": "false", "date": "DATE '1970-01-01'",
+    "timestamp": "TIMESTAMP '1970-01-01 00:00:00'", "timestamp_ntz": "TIMESTAMP_NTZ '1970-01-01 00:00:00'",
+    "binary": "X''",
+}
+
+
+def null_safe_keys(df: DataFrame, names: Sequence[str]) -> list[Column] | None:
+    """``__v{i}`` (the key part, NULL replaced by a fixed value of its type)
+    and ``__n{i}`` (whether it was NULL) for each key column.
+
+    Grouping and joining on these pairs treats NULL parts as equal with a
+    plain equality join, so the join reuses the grouping's partitioning.
+    None when a key type has no simple default (nested types).
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = []
+    for i, n in enumerate(names):
+        t = types[n]
+        simple = t.simpleString()
+        if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)):
+            default = F.lit(0).cast(t)
+        elif simple in _DEFAULTS:
+            default = F.expr(_DEFAULTS[simple]).cast(t)
+        else:
+            return None
+        out.append(F.coalesce(F.col(f"`{n}`"), default).alias(f"__v{i}"))
+        out.append(F.col(f"`{n}`").isNull().alias(f"__n{i}"))
+    return out
+
+
+def group_states(keyed: DataFrame, width: int, aggs: Sequence[Column]) -> DataFrame:
+    """Per key value aggregates with ``__k{i}`` restored, grouped null-safely when possible."""
+    names = [f"__k{i}" for i in range(width)]
+    safe = null_safe_keys(keyed, names)
+    if safe is None:
+        return keyed.groupBy(*names).agg(*aggs)
+    grouped = keyed.select(*safe, *[c for c in keyed.columns if c not in names]).groupBy(
+        *[f"__v{i}" for i in range(width)], *[f"__n{i}" for i in range(width)]
+    ).agg(*aggs)
+    restored = [
+        F.when(F.col(f"__n{i}"), F.lit(None)).otherwise(F.col(f"__v{i}")).alias(f"__k{i}") for i in range(width)
+    ]
+    return grouped.select(*restored, *grouped.columns)
+
+
 def key_states(df: DataFrame, key: Sequence[str], rows: RowOptions = RowOptions()) -> DataFrame:
     """One row per key value: ``__rows`` and ``__digest`` (MD5 of the canonical row).
 
@@ -42,9 +88,7 @@ def key_states(df: DataFrame, key: Sequence[str], rows: RowOptions = RowOptions(
         canonical_row(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)
     )
     keyed = df.select(*[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(key)], digest.alias("__d"))
-    return keyed.groupBy(*[f"__k{i}" for i in range(len(key))]).agg(
-        F.count(F.lit(1)).alias("__rows"), F.min("__d").alias("__digest")
-    )
+    return group_states(keyed, len(key), [F.count(F.lit(1)).alias("__rows"), F.min("__d").alias("__digest")])
 
 
 def classify(source: DataFrame, target: DataFrame, width: int, *, with_equal: bool = False) -> DataFrame:
@@ -55,17 +99,26 @@ def classify(source: DataFrame, target: DataFrame, width: int, *, with_equal: bo
     equal (only with ``with_equal``): on both sides once with equal rows.
     NULL key parts match each other.
     """
+    encoded = all(f"__v{i}" in source.columns and f"__v{i}" in target.columns for i in range(width))
+    pairs = [(f"__v{i}", f"__n{i}") for i in range(width)] if encoded else []
     s = source.select(
         *[F.col(f"__k{i}").alias(f"__s{i}") for i in range(width)],
+        *[F.col(c).alias(f"__s{c}") for p in pairs for c in p],
         F.col("__rows").alias("__srows"),
         F.col("__digest").alias("__sdigest"),
     )
     t = target.select(
         *[F.col(f"__k{i}").alias(f"__t{i}") for i in range(width)],
+        *[F.col(c).alias(f"__t{c}") for p in pairs for c in p],
         F.col("__rows").alias("__trows"),
         F.col("__digest").alias("__tdigest"),
     )
-    cond = [F.col(f"__s{i}").eqNullSafe(F.col(f"__t{i}")) for i in range(width)]
+    if encoded:
+        # Plain equality on (value, is-NULL): NULL parts match, and the join
+        # reuses the partitioning of both sides' per-key aggregates.
+        cond = [F.col(f"__s{c}") == F.col(f"__t{c}") for p in pairs for c in p]
+    else:
+        cond = [F.col(f"__s{i}").eqNullSafe(F.col(f"__t{i}")) for i in range(width)]
     joined = s.join(t, cond, "full")
     kind = (
         F.when((F.col("__srows") > 1) | (F.col("__trows") > 1), F.lit("duplicate"))

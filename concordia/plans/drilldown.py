@@ -26,7 +26,7 @@ from concordia.operators.checksums import (
     source_bounds,
 )
 from concordia.operators.chunking import assign_chunks, chunk_of_rank, global_rank
-from concordia.operators.diff import classify
+from concordia.operators.diff import classify, group_states
 
 _MISMATCH_SCHEMA = (
     "chunk_id int, source_sum bigint, target_sum bigint, source_rows bigint, target_rows bigint"
@@ -84,8 +84,9 @@ class SharedChunks:
 
         def states(df: DataFrame) -> DataFrame:
             inside = self.assign(df, self.names).where(F.col("chunk_id").isin(flagged))
-            return inside.groupBy(*self.names).agg(
-                F.count(F.lit(1)).alias("__rows"), F.min("digest").alias("__digest")
+            keyed = inside.select(*self.names, F.col("digest").alias("__d"))
+            return group_states(
+                keyed, len(self.names), [F.count(F.lit(1)).alias("__rows"), F.min("__d").alias("__digest")]
             )
 
         out = classify(states(self.src), states(self.tgt), len(self.key))
