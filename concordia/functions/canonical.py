@@ -385,6 +385,16 @@ def hash32(text: Column) -> Column:
     return (unsigned.bitwiseXOR(F.lit(1 << 31)) - F.lit(1 << 31)).cast("long")
 
 
+def digest60(text: Column) -> Column:
+    """60 bits of the MD5 of ``text`` (hex digits 9 to 23) as a bigint.
+
+    Used to tell two rows of one key apart: independent of the 32-bit row
+    hash's bits, and a fixed-width value, so per-key aggregates stay in
+    hash aggregation.  Two different rows share it with probability 2^-60.
+    """
+    return F.conv(F.substring(F.md5(text), 9, 15), 16, 10).cast("long")
+
+
 def with_row_hash(
     df: DataFrame,
     columns: Sequence[str | int] | None = None,

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordia.functions.canonical import canonical_row, hash32, render_value
+from concordia.functions.canonical import canonical_row, digest60, hash32, render_value
 from concordia.operators.chunking import assign_chunks, null_last_key, search_bounds
 from concordia.session import spread
 
@@ -78,14 +78,14 @@ def hashed_rows(
     keep_row: bool = False,
     keep_digest: bool = False,
 ) -> DataFrame:
-    """Key columns plus ``row_hash`` (and the canonical ``row`` / full MD5 ``digest``)."""
+    """Key columns plus ``row_hash`` (and the canonical ``row`` / 60-bit ``digest``)."""
     key = resolve_columns(df, key)
     df = spread(df)
     row = canonical_row(
         df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape
     )
     out = df.select(*[F.col(f"`{k}`") for k in key], row.alias("__row"))
-    out = out.withColumn("__digest", F.md5("__row"))
+    out = out.withColumn("__digest", digest60(F.col("__row")))
     out = out.withColumn("row_hash", hash32(F.col("__row")))
     keep = [*key, "row_hash"]
     if keep_row:

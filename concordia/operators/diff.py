@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from concordia.functions.canonical import (
     canonical_row,
+    digest60,
     hash32,
     render_field,
     rendered_fields,
@@ -77,14 +78,14 @@ def group_states(keyed: DataFrame, width: int, aggs: Sequence[Column]) -> DataFr
 
 
 def key_states(df: DataFrame, key: Sequence[str], rows: RowOptions = RowOptions()) -> DataFrame:
-    """One row per key value: ``__rows`` and ``__digest`` (MD5 of the canonical row).
+    """One row per key value: ``__rows`` and ``__digest`` (60 bits of the canonical row's MD5).
 
     Key columns are renamed ``__k0, __k1, ...`` so that two sides with
     differently named keys line up by position.
     """
     key = resolve_columns(df, key)
     df = spread(df)
-    digest = F.md5(
+    digest = digest60(
         canonical_row(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)
     )
     keyed = df.select(*[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(key)], digest.alias("__d"))

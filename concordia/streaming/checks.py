@@ -124,7 +124,7 @@ def stream_row_diff(
     run_to_partials(target_stream, reduce_batch, state_dir)
     types = {f.name.lower(): f.dataType.simpleString() for f in source.schema.fields}
     schema = ", ".join(f"__k{i} {types[k.lower()]}" for i, k in enumerate(key))
-    partial = read_partials(spark, state_dir, f"{schema}, __rows bigint, __min string, __max string")
+    partial = read_partials(spark, state_dir, f"{schema}, __rows bigint, __min bigint, __max bigint")
     merged = partial.groupBy(*names).agg(
         F.sum("__rows").alias("__rows"), F.min("__min").alias("__lo"), F.max("__max").alias("__hi")
     )
