@@ -118,3 +118,27 @@ def test_search_bounds_as_sql_text_matches_brute_force(spark):
         return 7
 
     assert got == [expected(v) for v in values]
+
+
+def test_hot_key_is_split_across_partitions(spark):
+    from concordia.operators.chunking import global_rank
+
+    # A third of the rows share one key (and one identical payload).
+    n = 3000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"),
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("h"),
+    ).repartition(8)
+    # Adaptive execution would merge this tiny sort output into one partition.
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = global_rank(df, [F.col("k"), F.col("h")])
+        hot_parts = ranked.where("k = 7").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert hot_parts > 1
+    ranks = sorted(r["__rank"] for r in ranked.select("__rank").collect())
+    assert ranks == list(range(n))
+    sizes = [r["count"] for r in assign_chunks(df, [F.col("k"), F.col("h")], 7).groupBy("chunk_id").count().orderBy("chunk_id").collect()]
+    assert sizes == ntile_sizes(n, 7)
