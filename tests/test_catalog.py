@@ -82,3 +82,15 @@ def test_type_classes(spark):
     got = [r[0] for r in df.select(catalog.data_type_class(F.col("t"))).collect()]
     assert got == ["number", "number", "number", "datetime", "datetime",
                    "text", "text", "text", "text", "other", "other"]
+
+
+def test_scan_query_binds_parameters_as_values(spark):
+    from concordia.sources.tables import scan_query
+
+    orders = spark.createDataFrame([(1, "CHF"), (2, "EUR"), (3, None), (4, "chf")], "id long, currency string")
+    sql = "SELECT id FROM {t} WHERE currency = :cur"
+    got = scan_query(spark, sql, {"t": orders}, {"cur": "CHF"})
+    assert [r["id"] for r in got.collect()] == [1]
+    # Made-up hostile value: it must be compared as text, not run as SQL.
+    hostile = scan_query(spark, sql, {"t": orders}, {"cur": "CHF' OR '1'='1"})
+    assert hostile.count() == 0
