@@ -141,3 +141,19 @@ def test_parallel_pairs_give_the_same_verdicts(spark, sides, scratch):
     one = reconcile_pairs(spark, pairs, source, target, target_catalog=catalog)
     many = reconcile_pairs(spark, pairs, source, target, target_catalog=catalog, max_parallel_pairs=3)
     assert [tuple(r) for r in one.verdicts.collect()] == [tuple(r) for r in many.verdicts.collect()]
+
+
+def test_write_reports_job_round_trip(spark, data_root, scratch):
+    from concordia.jobs.reconcile import write_reports
+    from concordia.sinks.reports import FK_REPORT_SCHEMA
+
+    folder = os.path.join(data_root, "sf0.001")
+    written = {r["report"]: r["rows"] for r in write_reports(spark, folder, scratch).collect()}
+    assert set(written) == {"recon_summary", "recon_chunks", "mismatched_chunks", "missing_tables", "fk_orphans_public"}
+    schemas = dict(REPORT_SCHEMAS, fk_orphans_public=FK_REPORT_SCHEMA)
+    for name, rows in written.items():
+        assert read_csv(spark, f"{scratch}/{name}", schemas[name]).count() == rows
+    # Writing again replaces the files instead of adding to them.
+    again = {r["report"]: r["rows"] for r in write_reports(spark, folder, scratch).collect()}
+    assert again == written
+    assert read_csv(spark, f"{scratch}/recon_summary", schemas["recon_summary"]).count() == written["recon_summary"]
