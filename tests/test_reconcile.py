@@ -157,3 +157,16 @@ def test_write_reports_job_round_trip(spark, data_root, scratch):
     again = {r["report"]: r["rows"] for r in write_reports(spark, folder, scratch).collect()}
     assert again == written
     assert read_csv(spark, f"{scratch}/recon_summary", schemas["recon_summary"]).count() == written["recon_summary"]
+
+
+def test_schema_verdicts_on_the_sample_folder(spark, sf001, scratch):
+    from concordia.jobs.reconcile import reconcile_schema, reconcile_schema_gated
+
+    got = {r["table_name"]: (r["status"], r["source_rows"], r["target_rows"]) for r in
+           reconcile_schema(spark, sf001, f"{scratch}/a").collect()}
+    assert got["AUDIT_TRAIL"] == ("MISSING", None, None)
+    assert got["ORDERS"] == ("DIFF", 6000, 5984)
+    assert got["ORDER_LINES"] == ("DIFF", 19600, 19577)
+    assert got["CUSTOMERS"] == ("DIFF", 600, 598)
+    gated = {r["table_name"]: r["status"] for r in reconcile_schema_gated(spark, sf001, f"{scratch}/b").collect()}
+    assert gated == {k: v[0] for k, v in got.items()}
