@@ -15,8 +15,10 @@ word of a clean text is clean.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -121,21 +123,20 @@ def telling_words(bags: list[list[str]], toxic: np.ndarray) -> Counter:
     its share of all texts would have it.  Each toxic text names its
     strongest word, and every other word at least half as strong as is usual.
     """
-    runs: dict[str, set[str]] = {}
 
     def runs_of(word: str) -> set[str]:
-        if word not in runs:
-            marked = f"\x02{word}\x03"
-            runs[word] = {marked[i : i + 4] for i in range(max(1, len(marked) - 3))} | {marked[:n] for n in range(5, 10)}
-        return runs[word]
-
-    counts = {side: Counter() for side in (True, False)}
-    for bag, side in zip(bags, toxic):
-        counts[bool(side)].update(set().union(*map(runs_of, bag)))
+        marked = f"\x02{word}\x03"
+        return {marked[i : i + 4] for i in range(max(1, len(marked) - 3))} | {marked[:n] for n in range(5, 10)}
+
+    in_toxic, in_clean = Counter(), Counter()
+    for bag in (b for b, side in zip(bags, toxic) if side):
+        in_toxic.update(set().union(*map(runs_of, bag)))
+    for bag in (b for b, side in zip(bags, toxic) if not side):
+        in_clean.update(set().union(*map(runs_of, bag)) & in_toxic.keys())
     share = toxic.mean()
     evidence = {}
-    for run, n in counts[True].items():
-        rate = n / (n + counts[False][run])
+    for run, n in in_toxic.items():
+        rate = n / (n + in_clean[run])
         evidence[run] = n * rate**2 * np.log(rate / share) if rate > share else 0.0
     clean = set().union(*(bag for bag, side in zip(bags, toxic) if not side))
     own = [{w: max(map(evidence.get, runs_of(w))) for w in bag if w not in clean} for bag, t in zip(bags, toxic) if t]
@@ -150,9 +151,10 @@ def telling_words(bags: list[list[str]], toxic: np.ndarray) -> Counter:
 
 def train(texts: list[str], toxic: list[int], landmarks: int = 400, rounds: int = 3, seed: int = 3) -> ToxicWords:
     """Learn from labelled texts.  With one label only, every text scores near 0."""
-    bags, toxic = [sorted(words_of(t)) for t in texts], np.array(toxic, bool)
+    pool: dict[str, str] = {}  # one copy of each word
+    bags, toxic = [[pool.setdefault(w, w) for w in sorted(words_of(t))] for t in texts], np.array(toxic, bool)
     never = ToxicWords(np.zeros(SLOTS, np.float32), -1.0, 4.0, 0.0)
-    if toxic.all() or not toxic.any():
+    if toxic.all() or not toxic.any():  # also if there are no texts
         return never
     rng = np.random.default_rng(seed)
     telling = telling_words(bags, toxic)
@@ -212,9 +214,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Dat
 
 
 def train_on(docs: DataFrame, labels: DataFrame, most: int = 4000) -> ToxicWords:
-    """Train on a bounded sample of the labelled documents."""
-    rows = sorted(labelled_sample(docs, labels, most).collect(), key=lambda r: (r.doc_id, r.text or "", r.toxic))
-    return train([r.text for r in rows], [r.toxic for r in rows])
+    """Train on a bounded sample of the labelled documents, in one task."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r["doc_id"], r["text"] or "", r["toxic"]) for batch in batches for r in batch.to_pylist())
+        model = train([r[1] for r in rows], [r[2] for r in rows])
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)], "rows": [len(rows)]})
+
+    sample = labelled_sample(docs, labels, most).repartition(1)
+    models = sample.mapInArrow(learn, "model binary, rows long").orderBy(F.desc("rows")).take(1)
+    return pickle.loads(models[0].model) if models else train([], [])
 
 
 # Margins of the words this worker process has met, by model; later tasks go on with them.
