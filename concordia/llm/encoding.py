@@ -200,8 +200,11 @@ class Pieces(dict):
         ids = self.encode({w for words in new.values() for w in words})
         self.update((p, b"".join(map(ids.__getitem__, words))) for p, words in new.items())
 
-    def texts(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of whole texts."""
+    def texts(self, texts: list[str], at_once: int = 500) -> list[bytes]:
+        """Packed ids of whole texts, split ``at_once`` to keep few pieces in memory."""
+        return [ids for i in range(0, len(texts), at_once) for ids in self._texts(texts[i : i + at_once])]
+
+    def _texts(self, texts: list[str]) -> list[bytes]:
         parts = [self.splitter.parts(t) for t in texts]
         split = [[self.splitter.pieces(x) for x in p[::2]] for p in parts]
         self.learn({piece for text in split for part in text for piece in part[1:]})
