@@ -30,6 +30,7 @@ from concordia.llm.components import components
 
 GRAM = 5
 SLOTS = 1 << 20  # counters for 5-grams that share a slot
+FACTOR = np.uint64(0xD6E8FEB86659FD93)
 COMMON = 1 / 200  # share of the documents that makes a slot common
 
 
@@ -64,8 +65,10 @@ def gram_set(text: str | None) -> np.ndarray:
     size = min(GRAM, len(hashes))
     grams = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
-        grams = _mixed(grams + hashes[i : len(hashes) - size + 1 + i])
-    return np.unique(grams)
+        grams = grams * FACTOR + hashes[i : len(hashes) - size + 1 + i]
+    grams = _mixed(grams)
+    grams.sort()
+    return grams[np.concatenate([[True], grams[1:] != grams[:-1]])]
 
 
 def node_of(grams: np.ndarray) -> int | None:
@@ -76,12 +79,13 @@ def node_of(grams: np.ndarray) -> int | None:
 def signatures(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Signatures of a set; two sets with a Jaccard index of 0.8 or more share one."""
     size = len(grams)
-    apart = size // 4  # grams by which a similar set can differ
     band = size.bit_length()
     rare = grams[~common[grams & np.uint64(SLOTS - 1)]]
     out = []
     for b in (band, band + 1)[: 1 + (5 * size >= 4 << band)]:
         parts = np.uint64(max(1, (1 << b) // 3))
+        # Similar sets differ by a ninth of their joint size at most; here is the largest partner in this band.
+        apart = (size + min(5 * size // 4, (1 << b) - 1)) // 9
         for level, some in enumerate((rare, grams, grams)):
             part = _mixed(some) % parts if level < 2 else some
             order = np.argsort(part, kind="stable")
@@ -107,7 +111,7 @@ def common_slots(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 grams = gram_set(text)
-                counts[np.unique(grams & np.uint64(SLOTS - 1)).astype(np.int64)] += 1
+                counts[(grams & np.uint64(SLOTS - 1)).astype(np.int64)] += 1  # once for each document
                 docs += len(grams) > 0
         slots = np.flatnonzero(counts > max(2, docs * COMMON / 2))
         yield pa.RecordBatch.from_pydict(
@@ -144,12 +148,12 @@ def _nodes(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def _gram_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Grams of the wanted nodes, with a few others.
+    """Grams by node of the texts whose ``text_key`` is wanted, with a few others.
 
-    The wanted nodes are sent out as a bitmap of fixed size; a node that only
+    The wanted keys are sent out as a bitmap of fixed size; a text that only
     shares its bit with a wanted one comes along and finds no partner later.
     """
-    bit = F.pmod("node", F.lit(1 << 23))
+    bit = F.pmod("text_key", F.lit(1 << 23))
     parts = wanted.select(bit.alias("bit")).groupBy(F.shiftright("bit", 15).alias("part")).agg(
         F.bitmap_construct_agg(F.col("bit").bitwiseAND(32767)).alias("bits")
     )
@@ -160,19 +164,18 @@ def _gram_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bits = batch.column(1).to_numpy()
             found = {}
-            for text in batch.column(0).to_pylist():
-                grams = gram_set(text)
-                node = node_of(grams)
-                if node is not None and node not in found:
-                    place = node % (1 << 23)
-                    if shared.value[place >> 3] >> (place & 7) & 1:
-                        found[node] = grams.view(np.int64)
+            for i in np.flatnonzero(shared.value[bits >> 3] >> (bits & 7) & 1):
+                grams = gram_set(batch.column(0)[int(i)].as_py())
+                found[node_of(grams)] = grams.view(np.int64)
+            found.pop(None, None)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))], names=["node", "grams"]
             )
 
-    return docs.select("text").mapInArrow(sets, "node long, grams array<long>").dropDuplicates(["node"])
+    rows = docs.select("text", F.xxhash64("text").alias("text_key")).select("text", bit)
+    return rows.mapInArrow(sets, "node long, grams array<long>").dropDuplicates(["node"])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -196,19 +199,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
     second checks every pair that shares a signature and is still apart.
     """
     nodes = saved(_nodes(docs, common_slots(docs)), "near-nodes")
-    signs = nodes.filter("signatures is not null").select(F.explode("signatures").alias("sign"), "node", F.col("n_shingles").alias("n"))
+    signs = nodes.filter("signatures is not null").select(F.explode("signatures").alias("sign"), "node")
     by_sign = F.expr("lag(node) over (partition by sign order by node)"), F.expr("lead(node) over (partition by sign order by node)")
     first = F.expr("first(node) over (partition by sign order by node)")
-    met = signs.select("sign", "node", "n", by_sign[0].alias("before"), by_sign[1].alias("after"), first.alias("first"))
-    met = saved(met.filter("before <> node or after <> node").select("sign", "node", "n", "first"), "near-met")
-    sets = saved(_gram_sets(docs, met), "near-sets")
+    met = signs.select("sign", "node", by_sign[0].alias("before"), by_sign[1].alias("after"), first.alias("first"))
+    met = saved(met.filter("before <> node or after <> node").select("sign", "node", "first"), "near-met")
+    sets = saved(_gram_sets(docs, nodes.join(met.select("node").distinct(), "node", "left_semi")), "near-sets")
 
     counts = met.filter("node <> first").groupBy("node", "first").agg(F.count("*").alias("shared"))
     pairs = counts.groupBy(F.col("node").alias("b")).agg(F.max_by("first", F.struct("shared", "first")).alias("a"))
     links = saved(_similar(pairs.select("a", "b"), sets), "near-links")
     roots = components(links)
 
-    placed = met.join(roots, "node", "left").select("sign", "node", "n", F.coalesce("root", "node").alias("root")).distinct()
+    sizes = sets.select("node", F.size("grams").alias("n"))
+    placed = met.join(sizes, "node").join(roots, "node", "left").select("sign", "node", "n", F.coalesce("root", "node").alias("root")).distinct()
     mixed = placed.groupBy("sign").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     placed = saved(placed.join(mixed.select("sign"), "sign"), "near-apart")
     a, b = (placed.select("sign", F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("root").alias(f"root_{x}")) for x in "ab")
