@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +34,19 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+T = TypeVar("T")
+_CACHE: dict = {}
+
+
+def worker_cache(key: str, make: Callable[[], T]) -> T:
+    """What tasks in this worker process remember for each other.
+
+    A worker outlives its tasks, and may serve several operations in turn.
+    Only the last one's memory is kept, so that they don't add up.
+    """
+    if key not in _CACHE:
+        _CACHE.clear()
+        _CACHE[key] = make()
+    return _CACHE[key]

@@ -23,11 +23,11 @@ import pyarrow as pa
 import pyarrow.fs
 import regex
 from pyspark import SparkFiles
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from concordia.llm.common import worker_cache
 from concordia.llm.lexicon import Lexicon, compile_lexicon
 from concordia.session import scratch_path
 
@@ -180,7 +180,7 @@ class Splitter:
 class Pieces(dict):
     """Packed ids of the pieces met so far, each with the space before it."""
 
-    def __init__(self, pairs: BytePairs, lexicon: Lexicon | None, most: int = 1_000_000) -> None:
+    def __init__(self, pairs: BytePairs, lexicon: Lexicon | None, most: int = 600_000) -> None:
         self.pairs, self.lexicon, self.most, self.splitter = pairs, lexicon, most, Splitter(pairs)
 
     def encode(self, words: set[str]) -> dict[str, bytes]:
@@ -221,17 +221,6 @@ class Pieces(dict):
         return _joined(out)
 
 
-# What this worker process has met so far, by lexicon file; later tasks go on with it.
-_KNOWN: dict[str, Pieces] = {}
-
-
-def _known(file: str, tables: Broadcast) -> Pieces:
-    if file not in _KNOWN:
-        _KNOWN.clear()
-        _KNOWN[file] = Pieces(tables.value, Lexicon(SparkFiles.get(file)))
-    return _KNOWN[file]
-
-
 def _joined(parts: list[bytes | None]) -> list[bytes]:
     """The parts up to each None as one."""
     out, start = [], 0
@@ -306,7 +295,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", words: int = 65_
     where = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known(file, tables)
+        known = worker_cache(file, lambda: Pieces(tables.value, Lexicon(SparkFiles.get(file))))
         for batch in batches:
             ids = pa.array(known.texts([x or "" for x in batch.column(where).to_pylist()]), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.llm.common import WORD, saved
+from concordia.llm.common import WORD, saved, worker_cache
 from concordia.llm.components import components
 
 GRAM = 5
@@ -38,15 +38,12 @@ class _WordHash(dict):
     """64-bit hashes of the words met so far."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
         found = self[word] = xxhash.xxh3_64_intdigest(word)
         return found
 
 
-_HASHES = _WordHash()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return x ^ (x >> np.uint64(29))
@@ -59,7 +56,7 @@ def gram_set(text: str | None) -> np.ndarray:
     without words has none.
     """
     words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(worker_cache("word hashes", _WordHash).__getitem__, words), np.uint64, len(words))
     if not len(hashes):
         return hashes
     size = min(GRAM, len(hashes))

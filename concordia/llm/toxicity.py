@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import pickle
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,9 +25,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concordia.llm.common import worker_cache
+
 # Places of three letters within a span of five, and of four within six, weighted by DECAY for each gap.
 GAPS = [(0, *rest) for n, span in ((3, 5), (4, 6)) for rest in combinations(range(1, span), n - 1)]
 DECAY = 0.7
@@ -74,9 +77,9 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     out = np.empty((len(words), len(landmarks)), np.float32)
     where = np.full(SLOTS, len(known))
     where[known] = np.arange(len(known))
-    for i in range(0, len(words), 200):
-        slots, weights = subsequences(words[i : i + 200])
-        out[i : i + 200] = np.matmul(weights[:, None], table[where[slots]])[:, 0]
+    for i in range(0, len(words), 50):
+        slots, weights = subsequences(words[i : i + 50])
+        out[i : i + 50] = np.matmul(weights[:, None], table[where[slots]])[:, 0]
     return out
 
 
@@ -226,27 +229,21 @@ def train_on(docs: DataFrame, labels: DataFrame, most: int = 4000) -> ToxicWords
     return pickle.loads(models[0].model) if models else train([], [])
 
 
-# Margins of the words this worker process has met, by model; later tasks go on with them.
-_MARGINS: dict[int, dict[str, float]] = {}
-
-
-def toxicity(text: Column, model: ToxicWords, session) -> Column:
+def toxicity(text: Column, model: ToxicWords, session: SparkSession) -> Column:
     """Score of each text from 0 to 1: that of its most suspicious word.  Texts without words, and NULL, score near 0."""
-    shared = session.sparkContext.broadcast(model)
-    key = shared.id if hasattr(shared, "id") else id(shared)
+    shared, key = session.sparkContext.broadcast(model), f"margins {uuid.uuid4().hex}"
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        model = shared.value
-        if key not in _MARGINS:
-            _MARGINS.clear()
-        known = _MARGINS.setdefault(key, {})
-        bags = [words_of(t) for t in texts.to_pylist()]
-        if len(known) > 1_000_000:  # start anew, so that memory stays bounded
-            known.clear()
-        new = list(set().union(*bags) - known.keys())
-        known.update(zip(new, model.margins(new).tolist()))
-        best = np.array([max(map(known.__getitem__, bag), default=-np.inf) for bag in bags], float)
+        model, known = shared.value, worker_cache(key, dict)  # margins of the words met so far
+        best = np.full(len(texts), -np.inf)
+        for start in range(0, len(texts), 500):
+            bags = [words_of(t) for t in texts[start : start + 500].to_pylist()]
+            if len(known) > 600_000:  # start anew, so that memory stays bounded
+                known.clear()
+            new = list(set().union(*bags) - known.keys())
+            known.update(zip(new, model.margins(new).tolist()))
+            best[start : start + 500] = [max(map(known.__getitem__, bag), default=-np.inf) for bag in bags]
         return pa.array(model.score(best), pa.float64())
 
     return score(text)
