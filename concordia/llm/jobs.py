@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.llm import encoding, fingerprints, mixing, near_copies, neighbours, privacy, shards, toxicity, web_archive
+from concordia.llm import encoding, fingerprints, mixing, near_copies, neighbours, passages, privacy, shards, toxicity, web_archive
 from concordia.llm.common import table, word_count
 
 
@@ -83,3 +83,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what stays."""
+    rows = passages.drop_repeats(table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
