@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from concordia.llm.common import saved
+
 BUCKETS = 256
 # Mean difference of a bucket's quarter between texts that have nothing in common.
 UNRELATED = 1.25
@@ -55,7 +57,7 @@ def with_next(docs: DataFrame, width: int = 500) -> DataFrame:
     heads = docs.groupBy("block").agg(F.max("doc_id").alias("head"))
     order = Window.orderBy(F.desc("block"))
     above = F.coalesce(F.lag("block").over(order), F.first("block").over(Window.orderBy("block")))
-    heads = heads.withColumn("above", above)
+    heads = saved(heads.withColumn("above", above), "text-blocks")  # its size is known then, so texts stay in place for the join
     last = docs.alias("d").join(heads.alias("h"), (F.col("d.block") == F.col("h.block")) & F.col("doc_id").eqNullSafe(F.col("head")))
     first_text = last.groupBy("above", "doc_id").agg(F.min("text").alias("text"))
     guests = first_text.select("doc_id", "text", F.col("above").alias("block"), F.lit(True).alias("guest"))
