@@ -178,7 +178,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     judged = runs.repartition("gram").sortWithinPartitions("gram", "at").mapInArrow(_judged, schema)
     judged = saved(judged, "passage-repeats")
     again = F.when(place.eqNullSafe(F.col("at")), F.col("repeats")).otherwise(F.lit(ALL))
-    spans = found.select("doc_id", "text_key", "start", "n", "run_key").distinct().join(judged, "run_key").withColumn("repeats", again)
+    spans = found.select("doc_id", "text_key", "start", "n", "run_key").join(judged, "run_key").withColumn("repeats", again)
     spans = spans.filter("repeats <> 0").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n", "repeats")).alias("runs"))
     same = [texts[c].eqNullSafe(spans[c]) for c in ("doc_id", "text_key")]
     rows = texts.join(spans, same, "left").select(texts.doc_id, "text", "runs")

@@ -15,10 +15,16 @@ BASE = np.uint64(0xD6E8FEB86659FD93)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    """The first ``n`` powers; the longest list asked for is kept."""
+    if len(_POWERS.get(int(base), ())) < n:
+        out = np.full(max(n, 1 << 16), base, np.uint64)
+        out[0] = 1
+        _POWERS[int(base)] = np.multiply.accumulate(out)
+    return _POWERS[int(base)][:n]
 
 
 class Text:
