@@ -95,6 +95,21 @@ def signatures(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """Counts of grams by hash in 128 buckets, up to 255.
+
+    Two sets differ in at least as many grams as their counts differ in sum.
+    """
+    return np.minimum(np.bincount((grams >> np.uint64(57)).astype(np.int64), minlength=128), 255).astype(np.uint8).tobytes()
+
+
+@F.arrow_udf("int")
+def least_apart(a: pa.Array, b: pa.Array) -> pa.Array:
+    """How many grams two sketched sets differ in at least."""
+    x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint8).astype(np.int32).reshape(-1, 128) for v in (a, b))
+    return pa.array(np.abs(x - y).sum(1), pa.int32())
+
+
 def common_slots(docs: DataFrame) -> np.ndarray:
     """Which gram slots occur in very many documents.
 
@@ -129,18 +144,21 @@ def _nodes(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, sizes, nodes, signs = set(), [], [], []
+            seen, sizes, nodes, signs, sketches = set(), [], [], [], []
             for text in batch.column(1).to_pylist():
                 grams = gram_set(text)
                 node = node_of(grams)
                 sizes.append(len(grams))
                 nodes.append(node)
-                signs.append(None if node is None or node in seen else signatures(grams, shared.value))
+                new = node is not None and node not in seen
+                signs.append(signatures(grams, shared.value) if new else None)
+                sketches.append(sketch(grams) if new else None)
                 seen.add(node)
-            columns = [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signs, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "node", "signatures"])
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
+            columns = [batch.column(0), batch.column(2), *map(pa.array, (sizes, nodes, signs, sketches), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "node", "signatures", "sketch"])
 
-    schema = "doc_id long, text_key long, n_shingles long, node long, signatures array<long>"
+    schema = "doc_id long, text_key long, n_shingles long, node long, signatures array<long>, sketch binary"
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(sign, schema)
 
 
@@ -175,12 +193,23 @@ def _gram_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(sets, "node long, grams array<long>").dropDuplicates(["node"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets overlap by 80% or more."""
+def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose sets overlap by 80% or more.
+
+    Most pairs are told apart by their sketches; only the sets of the others
+    are made again from the texts and compared.
+    """
+    kinds = nodes.filter("sketch is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    for x in "ab":
+        pairs = pairs.join(kinds.toDF(x, f"n_{x}", f"sketch_{x}"), x)
+    near = pairs.filter("5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a").filter(9 * least_apart("sketch_a", "sketch_b") <= F.col("n_a") + F.col("n_b"))
+    near = saved(near.select("a", "b"), "near-pairs")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = saved(_gram_sets(docs, nodes.join(wanted, "node", "left_semi")), "near-sets")
     a, b = (sets.select(F.col("node").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab")
     both = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - both
-    return pairs.join(a, "a").join(b, "b").filter(100 * both >= 80 * union).select("a", "b")
+    return near.join(a, "a").join(b, "b").filter(100 * both >= 80 * union).select("a", "b")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -201,20 +230,18 @@ def near_copies(docs: DataFrame) -> DataFrame:
     first = F.expr("first(node) over (partition by sign order by node)")
     met = signs.select("sign", "node", by_sign[0].alias("before"), by_sign[1].alias("after"), first.alias("first"))
     met = saved(met.filter("before <> node or after <> node").select("sign", "node", "first"), "near-met")
-    sets = saved(_gram_sets(docs, nodes.join(met.select("node").distinct(), "node", "left_semi")), "near-sets")
 
     counts = met.filter("node <> first").groupBy("node", "first").agg(F.count("*").alias("shared"))
     pairs = counts.groupBy(F.col("node").alias("b")).agg(F.max_by("first", F.struct("shared", "first")).alias("a"))
-    links = saved(_similar(pairs.select("a", "b"), sets), "near-links")
+    links = saved(_similar(docs, nodes, pairs.select("a", "b")), "near-links")
     roots = components(links)
 
-    sizes = sets.select("node", F.size("grams").alias("n"))
-    placed = met.join(sizes, "node").join(roots, "node", "left").select("sign", "node", "n", F.coalesce("root", "node").alias("root")).distinct()
+    placed = met.join(roots, "node", "left").select("sign", "node", F.coalesce("root", "node").alias("root")).distinct()
     mixed = placed.groupBy("sign").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     placed = saved(placed.join(mixed.select("sign"), "sign"), "near-apart")
-    a, b = (placed.select("sign", F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("root").alias(f"root_{x}")) for x in "ab")
-    apart = a.join(b, "sign").filter("root_a < root_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a").select("a", "b").distinct()
-    roots = components(links.union(_similar(apart, sets)))
+    a, b = (placed.select("sign", F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
+    apart = a.join(b, "sign").filter("root_a < root_b").select("a", "b").distinct()
+    roots = components(links.union(_similar(docs, nodes, apart)))
 
     known = nodes.groupBy("node").agg(F.min("doc_id").alias("least")).filter("node is not null")
     known = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
