@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from concordia.llm.common import WORD, saved, worker_cache
 from concordia.llm.components import components
@@ -103,7 +104,7 @@ def sketch(grams: np.ndarray) -> bytes:
     return np.minimum(np.bincount((grams >> np.uint64(57)).astype(np.int64), minlength=128), 255).astype(np.uint8).tobytes()
 
 
-@F.arrow_udf("int")
+@F.arrow_udf(IntegerType())
 def least_apart(a: pa.Array, b: pa.Array) -> pa.Array:
     """How many grams two sketched sets differ in at least."""
     x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint8).astype(np.int32).reshape(-1, 128) for v in (a, b))
