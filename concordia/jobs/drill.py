@@ -77,7 +77,7 @@ def at_or_after(col: Column, dtype: T.DataType, instant: dt.datetime) -> Column:
         # comparison lets the Parquet scan skip row groups.
         return col >= F.lit(instant)
     if isinstance(dtype, T.TimestampNTZType):
-        return col >= F.lit(naive).cast("timestamp_ntz")
+        return col >= F.expr(f"timestamp_ntz'{naive}'")
     if isinstance(dtype, T.DateType):
         return col >= F.lit(naive.date())
     raise TypeError(f"not a date or timestamp: {dtype}")

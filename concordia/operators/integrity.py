@@ -58,10 +58,7 @@ def orphan_groups(
         *[F.col(f"`{p}`").alias(f"__p{i}") for i, p in enumerate(parent_columns)]
     ).where(~_any_null([f"__p{i}" for i in range(width)])).distinct()
     cond = [F.col(f"__c{i}") == F.col(f"__p{i}") for i in range(width)]
-    present = groups.where(~F.col("null_key"))
-    lost = present.join(parents, cond, "left_anti")
-    nulls = groups.where(F.col("null_key"))
-    out = lost.unionByName(nulls)
+    out = groups.join(parents, cond, "left_anti")  # a key with a NULL part matches no parent and stays
     return out.select(
         *[F.col(f"__c{i}").alias(c) for i, c in enumerate(child_columns)], "child_rows", "null_key"
     )

@@ -15,6 +15,7 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from concordia.operators.checksums import (
     side_chunk_sums,
 )
 from concordia.operators.integrity import orphan_count
+from concordia.session import checkpoint_root
 from concordia.sinks.reports import FK_REPORT_SCHEMA, REPORT_SCHEMAS, write_reports
 from concordia.sources.tables import TableUnavailable
 
@@ -173,11 +175,22 @@ def reconcile_frames(
 
 
 class _Progress:
-    """Finished pairs saved below ``folder`` so that a rerun can resume."""
+    """Finished pairs of a run that was stopped, so that the next run goes on from there.
 
-    def __init__(self, spark: SparkSession, folder: str | None, fingerprint: str):
-        self.spark = spark
-        self.folder = f"{folder.rstrip('/')}/_progress/{fingerprint}" if folder else None
+    They lie in the shared checkpoint folder, apart from the reports.  A run
+    that reaches its end is closed with a mark, and the next one starts anew.
+    """
+
+    def __init__(self, spark: SparkSession, fingerprint: str | None):
+        self.spark, self.folder = spark, None
+        if fingerprint:
+            shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+            runs = (f"{shared.rstrip('/')}/concordia-progress/{fingerprint}/run={i}" for i in count())
+            self.folder = next(run for run in runs if not self._exists(f"{run}/finished"))
+
+    def close(self) -> None:
+        if self.folder:
+            self.spark.createDataFrame([("finished",)], "value string").write.text(f"{self.folder}/finished")
 
     def _path(self, index: int) -> str:
         return f"{self.folder}/pair={index:05d}"
@@ -197,7 +210,7 @@ class _Progress:
         return PairResult.from_json(self.spark.read.text(path).first()[0])
 
     def save(self, index: int, result: PairResult) -> None:
-        if not self.folder:
+        if not self.folder or result.status == ERROR:  # an error may be gone next time
             return
         frame = self.spark.createDataFrame([(result.to_json(),)], "value string")
         frame.coalesce(1).write.mode("overwrite").text(self._path(index))
@@ -237,13 +250,17 @@ def reconcile_pairs(
     declares; a pair whose target is not there is MISSING.  A side that
     cannot be read makes the pair ERROR; the other side is still counted.
     With ``max_rows`` a source above that many rows is only counted
-    (SKIPPED when the counts agree).  With ``out_dir`` every finished pair is
-    saved, a rerun with the same pairs resumes, and the reports are written
-    there as CSV.  ``max_parallel_pairs`` runs that many pairs at once.
+    (SKIPPED when the counts agree).  With ``out_dir`` the reports are written
+    there as CSV, and a run that was stopped is resumed as long as pairs,
+    options and input files are the same; a finished run never is.  ``max_parallel_pairs`` runs that many pairs at once.
     """
-    progress = _Progress(
-        spark, out_dir, _fingerprint(pairs, {"max_rows": max_rows, "order": order, "rows": asdict(rows)})
-    )
+    options = {"max_rows": max_rows, "order": order, "rows": asdict(rows), "out_dir": out_dir}
+    if out_dir:
+        options["inputs"] = [
+            [source_side.version(p.source_schema, p.source_table), target_side.version(p.target_schema, p.target_table)]
+            for p in pairs
+        ]
+    progress = _Progress(spark, _fingerprint(pairs, options) if out_dir else None)
     results: list[PairResult | None] = [progress.load(i) for i in range(len(pairs))]
     pending = [i for i, r in enumerate(results) if r is None]
 
@@ -270,6 +287,7 @@ def reconcile_pairs(
     if extra_reports:
         reports.update(extra_reports)
     written = write_reports(reports, out_dir) if out_dir else None
+    progress.close()
     return RunResult(verdict_frame(spark, results), results, reports, written)
 
 
@@ -295,14 +313,24 @@ def _reconcile_one(spec, source_side, target_side, target_catalog, max_rows, ord
     if errors:
         return PairResult(
             spec, ERROR,
-            source_rows=source.count() if source is not None else None,
-            target_rows=target.count() if target is not None else None,
+            source_rows=_count(source),
+            target_rows=_count(target),
             error="; ".join(errors),
         )
     try:
         return compare_frames(spec, source, target, order=order, rows=rows, max_rows=max_rows)
     except Exception as exc:  # a bad key or type marks this pair only
-        return PairResult(spec, ERROR, error=f"{type(exc).__name__}: {exc}".splitlines()[0])
+        counts = _count(source), _count(target)
+        error = f"{type(exc).__name__}: {exc}".splitlines()[0]
+        return PairResult(spec, ERROR, *counts, error=error, counted=None not in counts)
+
+
+def _count(table: DataFrame | None) -> int | None:
+    """Rows of a table, or None if it can't be read."""
+    try:
+        return None if table is None else table.count()
+    except Exception:
+        return None
 
 
 def build_reports(spark: SparkSession, results: Sequence[PairResult]) -> dict[str, DataFrame]:

@@ -95,6 +95,11 @@ def discover_foreign_keys(constraints: DataFrame, side: str, schema: str) -> Dat
     )
 
 
+def _stripped(name: Column) -> Column:
+    """A name without white space of any kind around it."""
+    return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+
+
 def read_table_map(mapping: DataFrame, default_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
     """Clean the mapping, apply the chunk default and flag unusable rows.
 
@@ -102,12 +107,12 @@ def read_table_map(mapping: DataFrame, default_chunks: int = DEFAULT_CHUNKS) ->
     target names lower-cased; key column names keep their case.  Rows equal
     after cleaning count once.  ``error`` says why a row is invalid.
     """
-    keys = F.transform(F.col("key_columns"), lambda k: F.trim(k))
+    keys = F.transform(F.col("key_columns"), _stripped)
     cleaned = mapping.select(
-        F.upper(F.trim("source_schema")).alias("source_schema"),
-        F.upper(F.trim("source_table")).alias("source_table"),
-        F.lower(F.trim("target_schema")).alias("target_schema"),
-        F.lower(F.trim("target_table")).alias("target_table"),
+        F.upper(_stripped(F.col("source_schema"))).alias("source_schema"),
+        F.upper(_stripped(F.col("source_table"))).alias("source_table"),
+        F.lower(_stripped(F.col("target_schema"))).alias("target_schema"),
+        F.lower(_stripped(F.col("target_table"))).alias("target_table"),
         keys.alias("key_columns"),
         F.coalesce(F.col("chunks"), F.lit(default_chunks)).cast("int").alias("chunks"),
     ).distinct()

@@ -9,11 +9,13 @@ stored column names, order and types, so every check runs the same on both.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 class TableUnavailable(Exception):
@@ -46,9 +48,19 @@ class FileSide:
         path = self.path(schema, table)
         try:
             return self.spark.read.format(self.format).load(path)
-        except AnalysisException as exc:
+        except (PySparkException, Py4JJavaError) as exc:  # absent, or no file of this format
             raise TableUnavailable(f"{schema}.{table}: no data at {path}") from exc
 
+    def version(self, schema: str, table: str) -> str | None:
+        """Place, size and time of the table's files; None if there are none."""
+        try:
+            place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(schema, table))
+            files = place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            found = files.listStatus(place)
+        except (TableUnavailable, Py4JJavaError):
+            return None
+        return ";".join(sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in found))
+
 
 @dataclass(frozen=True)
 class JdbcSide:
@@ -66,6 +78,10 @@ class JdbcSide:
     num_partitions: int = 64
     label: str = ""
 
+    def version(self, schema: str, table: str) -> str:
+        """A new value each time: a database doesn't tell whether a table has changed."""
+        return uuid.uuid4().hex
+
     def read(self, schema: str, table: str) -> DataFrame:
         name = f"{schema}.{table}"
         reader = self.spark.read.format("jdbc").option("url", self.url)

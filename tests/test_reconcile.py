@@ -170,3 +170,31 @@ def test_schema_verdicts_on_the_sample_folder(spark, sf001, scratch):
     assert got["CUSTOMERS"] == ("DIFF", 600, 598)
     gated = {r["table_name"]: r["status"] for r in reconcile_schema_gated(spark, sf001, f"{scratch}/b").collect()}
     assert gated == {k: v[0] for k, v in got.items()}
+
+
+def test_rerun_into_one_folder_sees_changed_data(spark, scratch):
+    def write(name, rows):
+        spark.range(rows).selectExpr("id as K", "id * 2 as V").write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+
+    def verdict():
+        sides = [FileSide(spark, scratch, {schema: f"{name}_{{table}}.parquet"}) for schema, name in (("A", "src"), ("b", "tgt"))]
+        run = reconcile_pairs(spark, [PairSpec("A", "T", "b", "t", ("K",), 4, ("K",))], *sides, out_dir=f"{scratch}/out")
+        return run.verdicts.select("source_rows", "target_rows", "status").first()
+
+    write("src_t", 300)
+    write("tgt_t", 300)
+    assert tuple(verdict()) == (300, 300, "MATCH")
+    write("tgt_t", 199)
+    assert tuple(verdict()) == (300, 199, "DIFF")
+
+
+def test_unreadable_file_marks_only_its_own_pair(spark, scratch):
+    for name in ("src_good", "tgt_good", "src_bad"):
+        spark.range(9).selectExpr("id as K").write.parquet(f"{scratch}/{name}.parquet")
+    with open(f"{scratch}/tgt_bad.parquet", "w") as file:
+        file.write("not a Parquet file, made up for the test")
+    sides = [FileSide(spark, scratch, {schema: f"{name}_{{table}}.parquet"}) for schema, name in (("A", "src"), ("b", "tgt"))]
+    pairs = [PairSpec("A", t.upper(), "b", t, (k,), 2, (k,)) for t, k in (("bad", "K"), ("good", "K"), ("good", "NO_SUCH_KEY"))]
+    run = reconcile_pairs(spark, pairs, *sides)
+    assert [(r.status, r.source_rows, r.target_rows) for r in run.results] == [("ERROR", 9, None), ("MATCH", 9, 9), ("ERROR", 9, 9)]
+    assert run.reports["missing_tables"].count() == 1
