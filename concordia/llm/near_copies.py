@@ -26,23 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from concordia.llm.common import WORD, saved, worker_cache
+from concordia.llm.common import WORD, saved
 from concordia.llm.components import components
 
 GRAM = 5
 SLOTS = 1 << 20  # counters for 5-grams that share a slot
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
 COMMON = 1 / 200  # share of the documents that makes a slot common
-
-
-class _WordHash(dict):
-    """64-bit hashes of the words met so far."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
+FIRST_LETTERS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks for the first n of eight bytes
+LONG_WORD = 64
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -50,23 +42,44 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def gram_set(text: str | None) -> np.ndarray:
-    """Hashes of a text's distinct word 5-grams, sorted.
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word, built from eight letters at a time."""
+    data = np.frombuffer(b" " + text + b" " * 8, np.uint8)
+    letter = (data != 32) & (data - np.uint8(9) > 4)
+    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+    hashes = sizes.astype(np.uint64)
+    going = np.arange(len(starts))
+    for done in range(0, min(LONG_WORD, sizes.max(initial=0)), 8):
+        going = going[sizes[going] > done]
+        letters = eights[starts[going] + done] & FIRST_LETTERS[np.minimum(sizes[going] - done, 8)]
+        hashes[going] = _mixed(hashes[going] * FACTOR + letters)
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i] : starts[i] + sizes[i]])
+    return hashes
+
+
+def all_grams(text: str | None) -> np.ndarray:
+    """Hashes of a text's word 5-grams, in order.
 
     Letters A to Z are lower-cased.  A text of fewer words is one gram; one
     without words has none.
     """
-    words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(worker_cache("word hashes", _WordHash).__getitem__, words), np.uint64, len(words))
+    hashes = word_hashes((text or "").encode().lower())
     if not len(hashes):
         return hashes
     size = min(GRAM, len(hashes))
     grams = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
         grams = grams * FACTOR + hashes[i : len(hashes) - size + 1 + i]
-    grams = _mixed(grams)
-    grams.sort()
-    return grams[np.concatenate([[True], grams[1:] != grams[:-1]])]
+    return _mixed(grams)
+
+
+def gram_set(text: str | None) -> np.ndarray:
+    """A text's distinct grams, sorted."""
+    grams = np.sort(all_grams(text))
+    return grams[np.append(True, grams[1:] != grams[:-1])] if len(grams) else grams
 
 
 def node_of(grams: np.ndarray) -> int | None:
@@ -85,11 +98,12 @@ def signatures(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
         # Similar sets differ by a ninth of their joint size at most; here is the largest partner in this band.
         apart = (size + min(5 * size // 4, (1 << b) - 1)) // 9
         for level, some in enumerate((rare, grams, grams)):
-            part = _mixed(some) % parts if level < 2 else some
-            order = np.argsort(part, kind="stable")
-            part, starts = np.unique(part[order], return_index=True)
+            # Grams are sorted hashes, so each part is a run of them.
+            part = (some >> np.uint64(32)) * parts >> np.uint64(32) if level < 2 else some
+            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
+            part = part[starts]
             if len(part):
-                inside = np.add.reduceat(_mixed(some[order] + np.uint64(level)), starts)
+                inside = np.add.reduceat(_mixed(some + np.uint64(level)), starts)
                 out.append(_mixed(inside + _mixed(part + np.uint64(b << 3 | level)))[: apart + 1])
             if len(part) > apart:
                 break
@@ -97,18 +111,25 @@ def signatures(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def sketch(grams: np.ndarray) -> bytes:
-    """Counts of grams by hash in 128 buckets, up to 255.
+    """Counts of grams by hash, up to 255, in about as many buckets as there are grams.
 
     Two sets differ in at least as many grams as their counts differ in sum.
     """
-    return np.minimum(np.bincount((grams >> np.uint64(57)).astype(np.int64), minlength=128), 255).astype(np.uint8).tobytes()
+    bits = max(7, len(grams).bit_length() - 1)
+    counts = np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def apart(a: bytes, b: bytes) -> int:
+    """How many grams two sketched sets differ in at least."""
+    buckets = min(len(a), len(b))
+    x, y = (np.minimum(np.frombuffer(v, np.uint8).reshape(buckets, -1).sum(1, dtype=np.int64), 255) for v in (a, b))
+    return int(np.abs(x - y).sum())
 
 
 @F.arrow_udf(IntegerType())
 def least_apart(a: pa.Array, b: pa.Array) -> pa.Array:
-    """How many grams two sketched sets differ in at least."""
-    x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint8).astype(np.int32).reshape(-1, 128) for v in (a, b))
-    return pa.array(np.abs(x - y).sum(1), pa.int32())
+    return pa.array(map(apart, a.to_pylist(), b.to_pylist()), pa.int32())
 
 
 def common_slots(docs: DataFrame) -> np.ndarray:
@@ -123,7 +144,7 @@ def common_slots(docs: DataFrame) -> np.ndarray:
         counts, docs = np.zeros(SLOTS, np.int64), 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                grams = gram_set(text)
+                grams = all_grams(text)
                 counts[(grams & np.uint64(SLOTS - 1)).astype(np.int64)] += 1  # once for each document
                 docs += len(grams) > 0
         slots = np.flatnonzero(counts > max(2, docs * COMMON / 2))
@@ -163,6 +184,23 @@ def _nodes(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(sign, schema)
 
 
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by signature, those whose signature several nodes have, with the smallest of these.
+
+    A signature's rows may fill many batches; its smallest node so far goes on to the next one.
+    """
+    last = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        if batch.num_rows:
+            sign, node = (np.append(kept, batch.column(i).to_numpy()) for i, kept in enumerate(last))
+            starts = np.flatnonzero(np.append(True, sign[1:] != sign[:-1]))
+            least, most = np.minimum.reduceat(node, starts), np.maximum.reduceat(node, starts)
+            group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(sign)))
+            met = (least < most)[group]
+            yield pa.RecordBatch.from_arrays([pa.array(c[met]) for c in (sign, node, least[group])], names=["sign", "node", "first"])
+            last = np.array([sign[-1:], least[-1:]])
+
+
 def _gram_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Grams by node of the texts whose ``text_key`` is wanted, with a few others.
 
@@ -227,10 +265,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     nodes = saved(_nodes(docs, common_slots(docs)), "near-nodes")
     signs = nodes.filter("signatures is not null").select(F.explode("signatures").alias("sign"), "node")
-    by_sign = F.expr("lag(node) over (partition by sign order by node)"), F.expr("lead(node) over (partition by sign order by node)")
-    first = F.expr("first(node) over (partition by sign order by node)")
-    met = signs.select("sign", "node", by_sign[0].alias("before"), by_sign[1].alias("after"), first.alias("first"))
-    met = saved(met.filter("before <> node or after <> node").select("sign", "node", "first"), "near-met")
+    signs = signs.repartition("sign").sortWithinPartitions("sign")
+    met = saved(signs.mapInArrow(_met, "sign long, node long, first long"), "near-met")
 
     counts = met.filter("node <> first").groupBy("node", "first").agg(F.count("*").alias("shared"))
     pairs = counts.groupBy(F.col("node").alias("b")).agg(F.max_by("first", F.struct("shared", "first")).alias("a"))

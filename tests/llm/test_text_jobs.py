@@ -10,6 +10,7 @@ import re
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,22 @@ def test_similar_sets_share_a_signature(size):
                 assert np.intersect1d(near_copies.signatures(a, common), near_copies.signatures(b, common)).size
 
 
+def test_word_hashes_tell_words_apart_wherever_they_stand():
+    words = [b"x" * n for n in range(1, 150)] + [b"x" * n + b"\0" for n in range(1, 150)] + ["\u00e9t\u00e9".encode(), b"ete"]
+    hashes = near_copies.word_hashes(b" ".join(words))
+    assert len(set(hashes.tolist())) == len(words)
+    assert near_copies.word_hashes(b"\n " + b" \t".join(words[::-1]) + b"\r").tolist() == hashes[::-1].tolist()
+    assert not len(near_copies.word_hashes(b" \x0b\n"))
+
+
+@pytest.mark.parametrize("size", [1, 3, 100])
+def test_shared_signatures_are_found_across_batches(size):
+    rows = [(sign, (7 * i + sign) % (1 + sign % 5)) for sign in range(12) for i in range(9)]
+    batches = [pa.RecordBatch.from_pydict({"sign": [r[0] for r in part], "node": [r[1] for r in part]}) for part in (rows[i : i + size] for i in range(0, len(rows), size))]
+    found = {(r["sign"], r["node"]) for b in near_copies._met(iter(batches)) for r in b.to_pylist()}
+    assert found == {r for r in rows if r[0] % 5}
+
+
 def test_repeated_passages_equal_a_scan(docs, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
