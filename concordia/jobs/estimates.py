@@ -10,27 +10,17 @@ from pyspark.sql import functions as F
 from concordia.jobs import data_files, read
 from concordia.operators import approx
 
-# Tables with fewer rows than this get an exact distinct count: it costs
-# next to nothing and removes the sketch's small-range error.
-EXACT_BELOW_ROWS = 10_000
-
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys per data table, beside the exact row count."""
     tables = [(name, read(spark, data_dir, name), key) for _, name, key in data_files()]
-    estimates = reduce(
+    return reduce(
         DataFrame.unionByName,
         [
             approx.distinct_key_estimate(df, list(key)).select(F.lit(name).alias("table_name"), "*")
             for name, df, key in tables
         ],
-    ).collect()
-    rows = []
-    for (name, df, key), est in zip(tables, estimates):
-        if est["rows"] < EXACT_BELOW_ROWS:
-            est = approx.exact_distinct_keys(df, list(key)).first()
-        rows.append((name, est["rows"], float(est["distinct_keys_estimate"])))
-    return spark.createDataFrame(rows, "table_name string, rows bigint, distinct_keys_estimate double")
+    )
 
 
 def approx_key_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

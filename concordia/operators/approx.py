@@ -20,25 +20,19 @@ def _key_tuple(key: Sequence[str]):
     return F.when(complete, value)
 
 
-def distinct_key_estimate(df: DataFrame, key: Sequence[str], *, rsd: float = 0.01) -> DataFrame:
+def distinct_key_estimate(df: DataFrame, key: Sequence[str], *, log_entries: int = 16) -> DataFrame:
     """One row: ``rows`` (exact) and ``distinct_keys_estimate`` of non-NULL key tuples.
 
-    A HyperLogLog++ sketch per partition, merged in one small final step;
-    relative standard deviation ``rsd`` (1% keeps the error well inside 5%).
+    A theta sketch per partition, merged in one small final step.  It is exact
+    for up to ``2 ** log_entries`` distinct keys; beyond that its relative
+    standard deviation is ``2 ** (-log_entries / 2)``, 0.4% by default.
     """
     key = resolve_columns(df, key)
+    complete = F.when(_key_tuple(key).isNotNull(), F.xxhash64(*[F.col(f"`{k}`") for k in key]))
+    sketch = F.theta_sketch_agg(complete, log_entries)
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(_key_tuple(key), rsd).cast("double").alias("distinct_keys_estimate"),
-    )
-
-
-def exact_distinct_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: ``rows`` and the exact number of distinct non-NULL key tuples."""
-    key = resolve_columns(df, key)
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(_key_tuple(key)).cast("double").alias("distinct_keys_estimate"),
+        F.coalesce(F.theta_sketch_estimate(sketch).cast("double"), F.lit(0.0)).alias("distinct_keys_estimate"),
     )
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from concordia.functions.canonical import canonical_row, digest60, hash32, render_value
 from concordia.operators.chunking import assign_chunks, null_last_key, search_bounds
-from concordia.session import spread
 
 ORDER_KEY = "key"
 ORDER_KEY_TEXT = "key_text"
@@ -80,7 +79,6 @@ def hashed_rows(
 ) -> DataFrame:
     """Key columns plus ``row_hash`` (and the canonical ``row`` / 60-bit ``digest``)."""
     key = resolve_columns(df, key)
-    df = spread(df)
     row = canonical_row(
         df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape
     )
@@ -188,7 +186,8 @@ def source_bounds(source_chunked: DataFrame, key: Sequence[str]) -> tuple[list,
     """Largest key of each source chunk, in chunk order, and the chunk count.
 
     One row per chunk reaches the driver: the chunk count bounds its size.
-    Chunks that hold only NULL keys have no bound and sit at the end.
+    A chunk without a complete key takes the bound before it, or at the start
+    the one after it; where no chunk has one, there are no bounds.
     """
     key = resolve_columns(source_chunked, key)
     value = _bound_value(key)
@@ -201,12 +200,12 @@ def source_bounds(source_chunked: DataFrame, key: Sequence[str]) -> tuple[list,
         source_chunked.groupBy("chunk_id").agg(agg.alias("bound")).orderBy("chunk_id").collect()
     )
     last = rows[-1]["chunk_id"] if rows else 0
-    bounds = []
-    for r in rows:
-        b = r["bound"]
-        if b is None:
-            break
-        bounds.append(tuple(b) if len(key) > 1 else b)
+    bounds = [tuple(r["bound"]) if len(key) > 1 and r["bound"] else r["bound"] for r in rows]
+    known = next((b for b in bounds if b is not None), None)
+    if known is None:
+        return [], last
+    for i, b in enumerate(bounds):
+        known = bounds[i] = known if b is None else b
     return bounds, last
 
 

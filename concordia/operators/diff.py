@@ -22,7 +22,6 @@ from concordia.functions.canonical import (
     rendered_fields,
 )
 from concordia.operators.checksums import RowOptions, resolve_columns
-from concordia.session import spread
 
 KINDS = ("missing", "extra", "changed", "duplicate")
 
@@ -84,7 +83,6 @@ def key_states(df: DataFrame, key: Sequence[str], rows: RowOptions = RowOptions(
     differently named keys line up by position.
     """
     key = resolve_columns(df, key)
-    df = spread(df)
     digest = digest60(
         canonical_row(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)
     )
@@ -188,18 +186,18 @@ def column_diffs(
     names = target.columns
 
     def side(df: DataFrame, k: Sequence[str], prefix: str) -> DataFrame:
-        wanted = changed_keys.select(*[F.col(f"`{a}`").alias(f"__k{i}") for i, a in enumerate(key)])
+        wanted = changed_keys.select(*[F.col(f"`{a}`").alias(f"__w{i}") for i, a in enumerate(key)])
         keyed = df.select(
-            *[F.col(f"`{a}`").alias(f"__k{i}") for i, a in enumerate(k)],
+            *[F.col(f"`{a}`").alias(f"{prefix}{i}") for i, a in enumerate(k)],
             F.array(*rendered_fields(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)).alias(
                 prefix
             ),
         )
-        return keyed.join(wanted, [f"__k{i}" for i in range(len(k))], "left_semi")
+        return keyed.join(wanted, [F.col(f"{prefix}{i}").eqNullSafe(F.col(f"__w{i}")) for i in range(len(k))], "left_semi")
 
     s = side(source, key, "__src")
     t = side(target, target_key, "__tgt")
-    joined = s.join(t, [f"__k{i}" for i in range(len(key))])
+    joined = s.join(t, [F.col(f"__src{i}").eqNullSafe(F.col(f"__tgt{i}")) for i in range(len(key))])
     width = len(rows.columns) if rows.columns else min(len(source.columns), len(target.columns))
     positions = list(rows.columns) if rows.columns else list(range(1, width + 1))
     entries = F.array(
@@ -214,7 +212,7 @@ def column_diffs(
         ]
     )
     exploded = joined.select(
-        *[F.col(f"__k{i}").alias(k) for i, k in enumerate(key)], F.explode(entries).alias("e")
+        *[F.col(f"__src{i}").alias(k) for i, k in enumerate(key)], F.explode(entries).alias("e")
     )
     return exploded.where(F.col("e.source_value") != F.col("e.target_value")).select(
         *key, "e.position", "e.column_name", "e.source_value", "e.target_value"
@@ -306,7 +304,6 @@ def hash_collisions(df: DataFrame, rows: RowOptions = RowOptions()) -> DataFrame
     Distinct rows are told apart by the full 128-bit MD5 of their canonical
     text, so only (hash, digest) pairs are shuffled, never the text.
     """
-    df = spread(df)
     row = canonical_row(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)
     pairs = df.select(hash32(row).alias("row_hash"), F.md5(row).alias("digest")).distinct()
     return (

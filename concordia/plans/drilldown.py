@@ -159,7 +159,7 @@ def bisect_mismatches(
         splittable = (
             (F.coalesce(F.col("s_rows"), F.lit(0)) > max_rows) & (F.col("s_min") != F.col("s_max"))
         )
-        differing = differing.withColumn("split", splittable).checkpoint(eager=True)
+        differing = differing.withColumn("split", F.coalesce(splittable, F.lit(False))).checkpoint(eager=True)
         finals.append(
             differing.where(~F.col("split")).select(
                 F.lit(level).alias("level"),
@@ -169,7 +169,7 @@ def bisect_mismatches(
                 F.coalesce("t_rows", F.lit(0)).alias("target_rows"),
             )
         )
-        to_split = differing.where("split").select("path", "s_rows", "s_first")
+        to_split = differing.where("split").select("path", "s_rows", "s_first", "s_min", "s_max")
         if to_split.isEmpty():
             break
         # Sub-chunks of each range: NTILE of the source rows' local rank.
@@ -177,8 +177,10 @@ def bisect_mismatches(
         sub = chunk_of_rank(F.col("rank") - F.col("s_first"), F.col("s_rows"), fanout)
         bounds = (
             src_in.withColumn("sub", sub)
-            .groupBy("path", "sub")
+            .groupBy("path", "sub", "s_min", "s_max")
             .agg(F.max("k").alias("bound"))
+            # One repeated key may end every part; its smaller keys then split off at the first one.
+            .withColumn("bound", F.when((F.col("sub") == 1) & (F.col("bound") == F.col("s_max")), F.col("s_min")).otherwise(F.col("bound")))
             .groupBy("path")
             .agg(F.array_sort(F.collect_list(F.struct("sub", "bound"))).alias("bounds"))
         )

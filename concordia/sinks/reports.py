@@ -7,7 +7,7 @@ earlier run; an empty report still gets its header line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Report name -> column list, in the order written.
@@ -36,20 +36,25 @@ FK_REPORT_SCHEMA = "fk_name string, orphan_rows bigint"
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = True) -> int:
     """Write ``df`` as CSV with a header, replacing what was there; return its rows."""
+    written = Observation()
+    df = df.observe(written, F.count(F.lit(1)).alias("rows"))
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("header", True)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .csv(path)
     )
-    return df.count()
+    return written.get.get("rows", 0)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a report back with its declared schema."""
-    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
+    options = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}  # so that quoted empty text is not NULL
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 def write_reports(reports: dict[str, DataFrame], folder: str) -> DataFrame:

@@ -29,16 +29,19 @@ from concordia.plans.drilldown import SharedChunks
 
 
 def file_stream(
-    spark: SparkSession, folder: str, pattern: str, schema, *, files_per_batch: int = 1, fmt: str = "parquet"
+    spark: SparkSession, folder: str, pattern: str, schema, *, files_per_batch: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Rows of the files in ``folder`` matching ``pattern``, as they arrive."""
-    return (
-        spark.readStream.format(fmt)
-        .schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-    )
+    """Rows of the files in ``folder`` matching ``pattern``, as they arrive.
+
+    A match may be a file or a folder of part files.  A batch takes all files
+    that are new, or ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.format(fmt).schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not set(pattern) & set("*?[{"):
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"  # a plain path would have to be a folder
+    return reader.load(f"{folder.rstrip('/')}/{pattern}")
 
 
 def run_to_partials(

@@ -14,7 +14,7 @@ def test_distinct_estimate_within_five_percent(spark):
     est = approx.distinct_key_estimate(df, ["k"]).first()
     assert est["rows"] == 200_000
     assert abs(est["distinct_keys_estimate"] - 50_000) <= 0.05 * 50_000
-    small = approx.exact_distinct_keys(spark.range(999).withColumnRenamed("id", "k"), ["k"]).first()
+    small = approx.distinct_key_estimate(spark.range(999).withColumnRenamed("id", "k"), ["k"]).first()
     assert small["distinct_keys_estimate"] == 999
 
 
