@@ -4,7 +4,7 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 Corpus statistics then find terms that reveal such a value although they are
 not one themselves: a user name that stands next to the same address again
 and again tells a reader the address even after the address is masked.  With
-p(v) the share of contexts that hold value v, a term t discloses
+p(v) the share of texts that hold value v, a term t discloses
 
     PMI(v; t) / -log p(v),   PMI(v; t) = log(p(v, t) / (p(v) p(t)))
 
@@ -111,26 +111,24 @@ def _contexts(text: Column, spans: Column, reach: int) -> Column:
 def revealing_terms(texts: DataFrame, contexts: DataFrame, support: int = 5, threshold: float = 0.9) -> DataFrame:
     """Terms that disclose a protected value, with the share of its information.
 
-    ``contexts`` has ``value`` and ``context``; equal contexts, as copied
-    passages bring them, count once.  A term needs ``support`` different
-    contexts with the value, so chance neighbours of a value seen once never
-    qualify.  How often a term occurs in all is counted over every row of
-    ``texts``.
+    ``texts`` has ``text``; ``contexts`` has ``text_key`` (one for equal
+    texts), ``value`` and ``context``.  Values, terms and both together are
+    counted in different texts, so copies weigh the same on all sides.  A term
+    needs ``support`` different contexts with the value, so chance neighbours
+    of a value seen once never qualify.
     """
-    contexts = contexts.distinct()
+    contexts = contexts.withColumn("words", F.array_sort(_words(F.col("context"))))
     together = (
-        contexts.withColumn("term", F.explode(_words(F.col("context"))))
-        .groupBy("value", "term").agg(F.count("*").alias("both"))
+        contexts.withColumn("term", F.explode("words")).groupBy("value", "term")
+        .agg(F.count_distinct("text_key").alias("both"), F.count_distinct("context").alias("places"))
     )
-    candidates = saved(together.filter(F.col("both") >= support), "privacy-candidates")
-    words = texts.select(F.explode(_words(F.col("text"))).alias("term"))
+    candidates = saved(together.filter(F.col("places") >= support), "privacy-candidates")
+    different = texts.select("text").distinct()
+    words = different.select(F.explode(_words(F.col("text"))).alias("term"))
     counts = words.join(candidates.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("term_texts"))
-    values = (
-        contexts.join(candidates.select("value").distinct(), "value")
-        .groupBy("value").agg(F.count("*").alias("value_contexts"))
-    )
-    total = texts.agg(F.count("*").alias("total"))
-    n, v, t = F.col("total").cast("double"), F.col("value_contexts"), F.greatest("term_texts", "both")
+    values = contexts.groupBy("value").agg(F.count_distinct("text_key").alias("value_texts"))
+    total = texts.agg(F.count_distinct(F.md5("text")).alias("total"))
+    n, v, t = F.col("total").cast("double"), F.col("value_texts"), F.greatest("term_texts", "both")
     share = F.try_divide(F.ln(F.col("both") * n / (v * t)), F.ln(n / v))
     return (
         candidates.join(counts, "term").join(values, "value").join(F.broadcast(total))
@@ -164,7 +162,7 @@ def find_private(
         .select("doc_id", "text_key", "spans", _contexts(F.col("text"), F.col("spans"), reach).alias("near")),
         "privacy-spans",
     )
-    terms = saved(revealing_terms(texts, rows.select(F.inline("near")), support, threshold), "privacy-terms")
+    terms = saved(revealing_terms(texts, rows.select("text_key", F.inline("near")), support, threshold), "privacy-terms")
     held = (
         texts.select("text_key", F.explode(_words(F.col("text"))).alias("term")).join(terms, "term")
         .groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms"))

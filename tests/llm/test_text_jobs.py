@@ -173,6 +173,15 @@ def test_terms_that_give_a_value_away_are_masked(spark):
     assert out[3] == "note 3 by [term] at z3 write [email] soon 21"
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    # Made-up user name and address; each passage stands in many texts.
+    rows = [(f"c{c}x{i}", "me@site.example", f"note{c} zorblatt") for c in range(5) for i in range(10)]
+    contexts = spark.createDataFrame(rows, "text_key string, value string, context string")
+    texts = [(f"note{r[0][1]} zorblatt {r[1]} and then {r[0]}",) for r in rows] + [(f"other text {i}",) for i in range(2000)]
+    found = privacy.revealing_terms(spark.createDataFrame(texts, "text string"), contexts).collect()
+    assert {r.term: round(r.disclosed, 6) for r in found} == {"zorblatt": 1.0}
+
+
 def test_shards_are_even_and_gapless(docs):
     rows = shards.assign_shards(docs, shards=4, slot_rows=9).toPandas()
     assert len(rows) == docs.count()
