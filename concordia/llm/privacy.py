@@ -108,21 +108,33 @@ def _contexts(text: Column, spans: Column, reach: int) -> Column:
     return F.transform(spans, near)
 
 
+def _apart(contexts: Column) -> Column:
+    """Whether two of the word lists have little in common but the term they all hold; copies with small edits don't."""
+
+    def differ(a: Column, b: Column) -> Column:
+        return (a != b) & (3 * (F.size(F.array_intersect(a, b)) - 1) <= F.least(F.size(a), F.size(b)) - 1)
+
+    return F.exists(contexts, lambda a: F.exists(contexts, lambda b: differ(a, b)))
+
+
 def revealing_terms(texts: DataFrame, contexts: DataFrame, support: int = 5, threshold: float = 0.9) -> DataFrame:
     """Terms that disclose a protected value, with the share of its information.
 
     ``texts`` has ``text``; ``contexts`` has ``text_key`` (one for equal
     texts), ``value`` and ``context``.  Values, terms and both together are
-    counted in different texts, so copies weigh the same on all sides.  A term
-    needs ``support`` different contexts with the value, so chance neighbours
-    of a value seen once never qualify.
+    counted in different texts, so copies weigh the same on all sides.  Chance
+    neighbours must not qualify, so a term also needs one of these: it is
+    spelt out in the value, as names are in addresses; two of its contexts
+    with the value have little else in common; or there are ``support``
+    different contexts.
     """
     contexts = contexts.withColumn("words", F.array_sort(_words(F.col("context"))))
+    spelt = F.col("term").rlike(r"\p{L}") & F.contains(F.lower("value"), F.col("term"))
     together = (
         contexts.withColumn("term", F.explode("words")).groupBy("value", "term")
         .agg(F.count_distinct("text_key").alias("both"), F.count_distinct("context").alias("places"))
     )
-    candidates = saved(together.filter(F.col("places") >= support), "privacy-candidates")
+    candidates = saved(together.withColumn("spelt", spelt).filter("spelt or places > 1"), "privacy-candidates")
     different = texts.select("text").distinct()
     words = different.select(F.explode(_words(F.col("text"))).alias("term"))
     counts = words.join(candidates.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("term_texts"))
@@ -130,11 +142,18 @@ def revealing_terms(texts: DataFrame, contexts: DataFrame, support: int = 5, thr
     total = texts.agg(F.count_distinct(F.md5("text")).alias("total"))
     n, v, t = F.col("total").cast("double"), F.col("value_texts"), F.greatest("term_texts", "both")
     share = F.try_divide(F.ln(F.col("both") * n / (v * t)), F.ln(n / v))
-    return (
+    telling = saved(
         candidates.join(counts, "term").join(values, "value").join(F.broadcast(total))
-        .groupBy("term").agg(F.max(share).alias("disclosed"))
-        .filter(F.col("disclosed") >= threshold)
+        .withColumn("disclosed", share).filter(F.col("disclosed") >= threshold)
+        .select("value", "term", "disclosed", (F.col("spelt") | (F.col("places") >= support)).alias("sure")),
+        "privacy-telling",
+    )
+    few = (
+        contexts.select("value", "words", F.explode("words").alias("term")).join(telling.filter("not sure"), ["value", "term"])
+        .groupBy("value", "term", "disclosed").agg(F.collect_set("words").alias("seen")).filter(_apart(F.col("seen")))
     )
+    found = telling.filter("sure").select("term", "disclosed").union(few.select("term", "disclosed"))
+    return found.groupBy("term").agg(F.max("disclosed").alias("disclosed"))
 
 
 def _term_spans(text: Column, terms: Column) -> Column:

@@ -173,6 +173,18 @@ def test_terms_that_give_a_value_away_are_masked(spark):
     assert out[3] == "note 3 by [term] at z3 write [email] soon 21"
 
 
+def test_terms_of_values_seen_in_few_texts_are_masked(spark):
+    # Made-up names and addresses.
+    rows = [(i, f"plain{i} talk about the weather") for i in range(60)]
+    rows += [(100, "yesterday zorblatt wrote q7@site.example from Lisbon"), (101, "invoices go to q7@site.example care of zorblatt")]
+    rows += [(102 + i, f"grumfeld keeps seven quiet green lamps near k5@site.example every winter{i}") for i in range(2)]
+    rows += [(110, "Quillon Vantry can be reached under quillon.vantry@site.example all day"), (111, "lamps"), (112, "the day")]
+    out = {r.doc_id: r.text for r in privacy.mask_private(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[100] == "yesterday [term] wrote [email] from Lisbon" and out[101] == "invoices go to [email] care of [term]"
+    assert out[102] == "grumfeld keeps seven quiet green lamps near [email] every winter0"  # one passage, edited
+    assert out[110] == "[term] [term] can be reached under [email] all day"
+
+
 def test_copies_do_not_hide_a_revealing_term(spark):
     # Made-up user name and address; each passage stands in many texts.
     rows = [(f"c{c}x{i}", "me@site.example", f"note{c} zorblatt") for c in range(5) for i in range(10)]
