@@ -10,7 +10,8 @@ original vectors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,19 +27,25 @@ from concordia.llm.common import saved
 class Settings:
     """How thorough the search is.
 
-    ``order``: pivots in a vector's order.  ``posted`` and ``probed``: lists
-    for a vector and for a query.  ``ranked``: share of a list, nearest by
-    footrule distance, that is compared exactly.  The values find nine of ten
+    ``order``: pivots in a vector's order.  ``posted``: lists for a vector.
+    ``probed`` and ``probed_share``: lists for a query, at least so many and
+    at least that share of all, as neighbours scatter over more lists the
+    more there are.  ``ranked``: share of a list, nearest by footrule
+    distance, that is compared exactly.  The values find nine of ten
     neighbours even among vectors without any clusters.
     """
 
     order: int = 64
     posted: int = 6
     probed: int = 40
+    probed_share: float = 1 / 12
     ranked: float = 0.5
     block: int = 1500
     most_pivots: int = 32_768
 
+    def lists_for_query(self, pivots: int) -> int:
+        return min(pivots, max(self.probed, math.ceil(self.probed_share * pivots)))
+
 
 def usable(vector: Column) -> Column:
     """True for vectors without NULL, infinite or missing components that aren't all zero."""
@@ -103,13 +110,16 @@ def nearest(vectors: DataFrame, wanted: Column, k: int = 20, settings: Settings
     chosen = chosen / np.linalg.norm(chosen, axis=1, keepdims=True)
     shared = spark.sparkContext.broadcast(chosen)
 
-    @F.arrow_udf("array<int>")
-    def order(column: pa.Array) -> pa.Array:
-        values = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-        found = [orders(values[i : i + 1000], shared.value, s.order) for i in range(0, len(values), 1000)]
-        return pa.array(list(np.concatenate(found)) if found else [], pa.list_(pa.int32()))
+    def order(length: int) -> Callable[[Column], Column]:
+        @F.arrow_udf("array<int>")
+        def nearest_pivots(column: pa.Array) -> pa.Array:
+            values = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+            found = [orders(values[i : i + 1000], shared.value, length) for i in range(0, len(values), 1000)]
+            return pa.array(list(np.concatenate(found)) if found else [], pa.list_(pa.int32()))
+
+        return nearest_pivots
 
-    rows = saved(rows.withColumn("order", order(F.col("vector"))), "vector-orders")
+    rows = saved(rows.withColumn("order", order(s.order)(F.col("vector"))), "vector-orders")
     posted = rows.withColumn("pivot", F.explode(F.slice("order", 1, s.posted)))
     lists = posted.groupBy("pivot").agg(F.ceil(F.count("*") / s.block).cast("int").alias("blocks"))
     posted = posted.join(F.broadcast(lists), "pivot").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
@@ -129,7 +139,7 @@ def nearest(vectors: DataFrame, wanted: Column, k: int = 20, settings: Settings
         return pairs.applyInPandas(look, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
 
     queries = rows.filter("asks")
-    found = saved(search(queries.withColumn("pivot", F.explode(F.slice("order", 1, s.probed)))), "vector-found")
+    found = saved(search(queries.withColumn("pivot", F.explode(order(s.lists_for_query(len(chosen)))(F.col("vector"))))), "vector-found")
     enough = found.groupBy("query_id").count().filter(F.col("count") >= min(k, sizes["n"] - 1)).select("query_id")
     short = queries.join(enough, queries.vec_id == enough.query_id, "left_anti")
     rest = search(short.crossJoin(F.broadcast(lists.select("pivot"))))

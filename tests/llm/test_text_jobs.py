@@ -287,6 +287,17 @@ def test_nearest_vectors_recall(spark):
     assert hits >= 0.9 * 900
 
 
+def test_probed_lists_grow_with_the_pivots():
+    draw, settings = np.random.default_rng(6), neighbours.Settings()
+    pivots = draw.normal(size=(1500, 64))
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    queries = draw.normal(size=(1000, 64))
+    near = queries + 1.7 * draw.normal(size=queries.shape)  # as far off as the nearest of a million without clusters
+    posted = neighbours.orders(near, pivots, settings.posted)
+    probed = neighbours.orders(queries, pivots, settings.lists_for_query(len(pivots)))
+    assert np.mean([bool(set(a) & set(b)) for a, b in zip(posted, probed)]) >= 0.9
+
+
 def test_empty_tables_give_empty_results(empty, spark):
     assert near_copies.near_copies(empty).count() == 0
     assert mixing.mix_sources(empty, word_count(F.col("text"))).count() == 0
