@@ -3,9 +3,9 @@
 Vectors that lie close together see the same pivots nearest, in much the same
 order.  The index posts each vector in the lists of its nearest pivots,
 together with its order of pivots.  A query looks into the lists of its own
-nearest pivots, ranks what it finds there by footrule distance (how far the
-pivots' places in both orders are apart), and compares the best with the
-original vectors.
+nearest pivots, ranks what it finds there by length and footrule distance
+(how far the pivots' places in both orders are apart), and compares the best
+with the original vectors.
 """
 
 from __future__ import annotations
@@ -27,10 +27,12 @@ from concordia.llm.common import saved
 class Settings:
     """How thorough the search is.
 
-    ``order``: pivots in a vector's order.  ``posted``: lists for a vector.
-    ``probed`` and ``probed_share``: lists for a query, at least so many and
-    at least that share of all, as neighbours scatter over more lists the
-    more there are.  ``ranked``: share of a list, nearest by footrule
+    ``order``: pivots in a vector's order.  ``posted``: lists for a vector of
+    usual length; longer ones, which can be nearest at a wider angle, stand in
+    more lists in proportion, up to ``order``.  ``probed`` and
+    ``probed_share``: lists for a query, at least so many and at least that
+    share of all, as neighbours scatter over more lists the more there are.
+    ``ranked``: share of a list, most promising by length and footrule
     distance, that is compared exactly.  The values find nine of ten
     neighbours even among vectors without any clusters.
     """
@@ -74,11 +76,13 @@ def _found(block: pd.DataFrame, queries: pd.DataFrame, pivots: int, k: int, rank
     """The nearest vectors of a block for each query."""
     ids, vectors = block.vec_id.to_numpy(), np.stack(block.vector).astype(np.float64)
     seen, most = np.stack(block.order), max(2 * k, int(ranked * len(block)))
+    lengths, farthest = np.linalg.norm(vectors, axis=1), seen.shape[1] * (seen.shape[1] + 1)
     found = []
     for query, vector, order in zip(queries.query_id, queries.asked_vector, queries.asked_order):
         near = np.arange(len(ids))
         if len(ids) > most:
-            near = np.argpartition(footrule(order, seen, pivots), most - 1)[:most]
+            likely = lengths * (farthest - footrule(order, seen, pivots))
+            near = np.argpartition(-likely, most - 1)[:most]
         near = near[ids[near] != query]
         scores = vectors[near] @ vector.astype(np.float64)
         best = np.lexsort((ids[near], -scores))[:k]
@@ -120,7 +124,10 @@ def nearest(vectors: DataFrame, wanted: Column, k: int = 20, settings: Settings
         return nearest_pivots
 
     rows = saved(rows.withColumn("order", order(s.order)(F.col("vector"))), "vector-orders")
-    posted = rows.withColumn("pivot", F.explode(F.slice("order", 1, s.posted)))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    usual = rows.agg(F.percentile_approx(length, 0.5)).first()[0]
+    places = F.ceil(F.round(s.posted * length / usual, 3)).cast("int")  # rounded, as unit vectors differ in the last digits
+    posted = rows.withColumn("pivot", F.explode(F.slice("order", F.lit(1), F.greatest(F.lit(s.posted), F.least(F.lit(s.order), places)))))
     lists = posted.groupBy("pivot").agg(F.ceil(F.count("*") / s.block).cast("int").alias("blocks"))
     posted = posted.join(F.broadcast(lists), "pivot").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
 

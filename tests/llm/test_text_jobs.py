@@ -287,6 +287,20 @@ def test_nearest_vectors_recall(spark):
     assert hits >= 0.9 * 900
 
 
+def test_long_vectors_are_found_at_wide_angles(spark):
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(size=(6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::100] *= 5
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    hits = 0
+    for query, found in neighbours.nearest(rows, F.col("vec_id") % 200 == 1).toPandas().groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(found.vec_id))
+    assert hits >= 0.95 * 20 * 30, hits
+
+
 def test_probed_lists_grow_with_the_pivots():
     draw, settings = np.random.default_rng(6), neighbours.Settings()
     pivots = draw.normal(size=(1500, 64))
