@@ -138,6 +138,12 @@ def mix_sources(
     )
 
 
+def whole_documents(mix: DataFrame) -> DataFrame:
+    """The mix without parts of documents: each is taken whole or not at all, whichever is nearer to its share."""
+    times = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0))
+    return mix.withColumn("taken", (times * F.col("size")).cast("long"))
+
+
 def mixed_documents(mix: DataFrame, text: str = "text") -> DataFrame:
     """The documents that a mix holds, as rows with the columns of the input.
 

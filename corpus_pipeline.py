@@ -41,8 +41,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat, keep, cut or leave out documents so that sources reach their target shares."""
-    return _recounted(mixing.mixed_documents(mixing.mix_sources(docs, word_count(F.col("text")))), docs)
+    """Repeat, keep or leave out whole documents so that sources come near their target shares."""
+    taken = mixing.whole_documents(mixing.mix_sources(docs, word_count(F.col("text"))))
+    return _recounted(mixing.mixed_documents(taken), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from concordia.llm import encoding, fingerprints, mixing, near_copies, neighbours, passages, privacy, shards, toxicity, warc, web_archive
 from concordia.llm.common import word_count
 from concordia.llm.lexicon import Lexicon, compile_lexicon
@@ -65,6 +66,11 @@ def test_mixed_documents_hold_the_taken_words(docs):
     assert out.agg(F.sum(word_count(F.col("text")))).first()[0] == mix.agg(F.sum("taken")).first()[0]
 
 
+def test_pipeline_mix_keeps_documents_whole(spark, docs, texts):
+    mixed = [r.text for r in corpus_pipeline.mix(spark, docs, "").select("text").collect()]
+    assert mixed and set(mixed) <= set(texts)
+
+
 def test_highest_quotients_equals_one_by_one_dealing(spark):
     draw = random.Random(1)
     groups = {g: ([draw.randint(0, 900) for _ in range(draw.randint(1, 8))], draw.randint(0, 40)) for g in range(25)}
