@@ -385,31 +385,15 @@ def hash32(text: Column) -> Column:
     return (unsigned.bitwiseXOR(F.lit(1 << 31)) - F.lit(1 << 31)).cast("long")
 
 
-def digest60(text: Column) -> Column:
-    """60 bits of the MD5 of ``text`` (hex digits 9 to 23) as a bigint.
+def digest_parts(text: Column) -> tuple[Column, Column]:
+    """The 128 bits of the MD5 of ``text`` as two signed 64-bit numbers.
 
-    Used to tell two rows of one key apart: independent of the 32-bit row
-    hash's bits, and a fixed-width value, so per-key aggregates stay in
-    hash aggregation.  Two different rows share it with probability 2^-60.
+    Tells two rows of one key apart.  As numbers, unlike text, they stay in
+    hash aggregation when there is one row per key to keep.
     """
-    return F.conv(F.substring(F.md5(text), 9, 15), 16, 10).cast("long")
-
-
-def with_row_hash(
-    df: DataFrame,
-    columns: Sequence[str | int] | None = None,
-    *,
-    empty_as_null: bool = False,
-    escape: bool = True,
-    name: str = "row_hash",
-    keep_row: str | None = None,
-) -> DataFrame:
-    """Add the row hash of each row's canonical text (and optionally the text)."""
-    row = canonical_row(df, columns, empty_as_null=empty_as_null, escape=escape)
-    if keep_row:
-        out = df.withColumn(keep_row, row)
-        return out.withColumn(name, hash32(F.col(keep_row)))
-    return df.withColumn(name, hash32(row))
+    digest = F.md5(text)
+    first, second = (F.conv(F.substring(digest, at, 16), 16, -10).cast("long") for at in (1, 17))
+    return first, second
 
 
 def key_text(df: DataFrame, key_columns: Sequence[str]) -> Column:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from concordia.jobs import DATA_TABLES, read
-from concordia.operators import diff
+from concordia.operators import causes, diff, multisets
+from concordia.operators.families import Copy, broken_families
+from concordia.plans import worklist
 from concordia.plans.drilldown import SharedChunks, bisect_mismatches as bisect
 
 # Instant the copy was taken; rows touched at or after it may legitimately differ.
@@ -21,6 +23,10 @@ def _orders(spark, data_dir):
     return read(spark, data_dir, "src_orders"), read(spark, data_dir, "tgt_orders")
 
 
+def _pair(spark, data_dir, table):
+    return read(spark, data_dir, f"src_{table.lower()}"), read(spark, data_dir, f"tgt_{table.lower()}")
+
+
 def shared_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differing chunks of APP.ORDERS under bounds taken from the source."""
     src, tgt = _orders(spark, data_dir)
@@ -59,6 +65,40 @@ def diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def mismatch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slices of at most 500 source rows that differ, in every table, with key range and kinds of difference."""
+    parts = []
+    for table, key in DATA_TABLES:
+        src, tgt = _pair(spark, data_dir, table)
+        parts.append(worklist.mismatch_worklist(src, tgt, key).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def keyless_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines, compared without a key: every row that one side holds more often."""
+    return multisets.unequal_copies(*_pair(spark, data_dir, "ORDER_LINES"))
+
+
+def drift_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fields of changed rows differ, by table, column and likely cause."""
+    parts = []
+    for table, key in DATA_TABLES:
+        src, tgt = _pair(spark, data_dir, table)
+        late = _late(src)[0] if table == "ORDERS" else None
+        found = causes.drift_causes(src, tgt, key, late=late)
+        parts.append(found.select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def broken_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose copy is not whole: header, lines and customer taken together."""
+    orders, lines, customers = (Copy(*_pair(spark, data_dir, table), key) for table, key in DATA_TABLES)
+    return broken_families(orders, lines, customers).select(
+        "ORDER_ID", F.col("head_kind").alias("order_kind"), *[f"{k}_lines" for k in diff.KINDS],
+        F.col("owner_kind").alias("customer_kind"),
+    )
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """(order_id, line_no) tuples held by more than one target order line."""
     return diff.duplicate_keys(read(spark, data_dir, "tgt_order_lines"), ["order_id", "line_no"])
@@ -83,19 +123,22 @@ def at_or_after(col: Column, dtype: T.DataType, instant: dt.datetime) -> Column:
     raise TypeError(f"not a date or timestamp: {dtype}")
 
 
+def _late(orders: DataFrame) -> tuple[Column, Column]:
+    """Whether an order was inserted or updated at or after the cutover, and whether inserted."""
+    types = {f.name: f.dataType for f in orders.schema.fields}
+    inserted = at_or_after(F.col("ORDER_DATE"), types["ORDER_DATE"], CUTOVER)
+    # Plain comparisons, so that the scan can skip by them.
+    return inserted | at_or_after(F.col("UPDATED_AT"), types["UPDATED_AT"], CUTOVER), inserted
+
+
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source orders inserted or changed at or after the cutover."""
     df = read(spark, data_dir, "src_orders")
-    types = {f.name: f.dataType for f in df.schema.fields}
-    inserted = at_or_after(F.col("ORDER_DATE"), types["ORDER_DATE"], CUTOVER)
-    updated = at_or_after(F.col("UPDATED_AT"), types["UPDATED_AT"], CUTOVER)
-    late = df.where(inserted | updated)  # plain comparisons: pushed to the scan
-    return late.select("ORDER_ID", F.when(inserted, "inserted").otherwise("updated").alias("reason"))
+    late, inserted = _late(df)
+    return df.where(late).select("ORDER_ID", F.when(inserted, "inserted").otherwise("updated").alias("reason"))
 
 
 def bisect_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differing key ranges of APP.ORDERS narrowed to at most 100 source rows."""
     src, tgt = _orders(spark, data_dir)
     return bisect(src, tgt, "ORDER_ID", "order_id")
-
-

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concordia.functions.canonical import canonical_row, digest60, hash32, render_value
+from concordia.functions.canonical import canonical_row, digest_parts, hash32, render_value
 from concordia.operators.chunking import assign_chunks, null_last_key, search_bounds
 
 ORDER_KEY = "key"
@@ -77,21 +77,22 @@ def hashed_rows(
     keep_row: bool = False,
     keep_digest: bool = False,
 ) -> DataFrame:
-    """Key columns plus ``row_hash`` (and the canonical ``row`` / 60-bit ``digest``)."""
+    """Key columns plus ``row_hash`` (and the canonical ``row`` / its MD5 in two numbers, ``digest0`` and ``digest1``)."""
     key = resolve_columns(df, key)
     row = canonical_row(
         df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape
     )
     out = df.select(*[F.col(f"`{k}`") for k in key], row.alias("__row"))
-    out = out.withColumn("__digest", digest60(F.col("__row")))
+    if keep_digest:
+        first, second = digest_parts(F.col("__row"))
+        out = out.withColumns({"digest0": first, "digest1": second})
     out = out.withColumn("row_hash", hash32(F.col("__row")))
     keep = [*key, "row_hash"]
     if keep_row:
         out = out.withColumnRenamed("__row", "row")
         keep.append("row")
     if keep_digest:
-        out = out.withColumnRenamed("__digest", "digest")
-        keep.append("digest")
+        keep += ["digest0", "digest1"]
     return out.select(*[F.col(f"`{c}`") for c in keep])
 
 
@@ -214,20 +215,14 @@ def assign_shared_chunks(
 ) -> DataFrame:
     """``chunk_id`` from source bounds: first bound >= key; above all or NULL: last."""
     key = resolve_columns(hashed, key)
-    quoted = [f"`{k}`" for k in key]
-    if len(key) == 1:
-        value = F.col(quoted[0])
-        value_sql = quoted[0]
-    else:
-        any_null = " OR ".join(f"{q} IS NULL" for q in quoted)
-        fields = ", ".join(f"'n{i}', {q} IS NULL, 'v{i}', {q}" for i, q in enumerate(quoted))
-        value_sql = f"(CASE WHEN {any_null} THEN NULL ELSE named_struct({fields}) END)"
-        value = F.expr(value_sql)
+    value = _bound_value(key)
+    if len(key) > 1:
+        any_null = F.exists(F.array(*[F.col(f"`{k}`").isNull() for k in key]), lambda x: x)
+        value = F.when(~any_null, value)
     value_type = hashed.select(value.alias("v")).schema[0].dataType
-    chunk = search_bounds(
-        value, bounds, default=last_chunk, literal_type=value_type, value_sql=value_sql
+    return hashed.withColumn(
+        "chunk_id", search_bounds(value, bounds, default=last_chunk, literal_type=value_type)
     )
-    return hashed.withColumn("chunk_id", chunk)
 
 
 # --- several sides in one sort -------------------------------------------

@@ -43,7 +43,7 @@ _TOTAL = "__total"
 _RANK = "__rank"
 
 
-def chunk_of_rank(rank: Column, total: Column, n: int) -> Column:
+def chunk_of_rank(rank: Column, total: Column, n: int | Column) -> Column:
     """1-based NTILE chunk of a 0-based rank among ``total`` rows in ``n`` chunks."""
     q = (total / F.lit(n)).cast("long")
     r = F.pmod(total, F.lit(n))
@@ -107,6 +107,37 @@ def global_rank(
     )
 
 
+def running_total(df: DataFrame, order: Sequence[Column], amount: str) -> DataFrame:
+    """``df`` plus ``__before`` (sum of ``amount`` over the rows ahead in ``order``) and ``__total``.
+
+    Like ``global_rank``, for rows that count more or less than once: each
+    range of the sort adds up its own rows, and the ranges' sums (one row
+    per partition, broadcast) say where each of them starts.
+    """
+    checkpoint_root(df.sparkSession)
+    ranges = (
+        df.checkpoint(eager=True)
+        .sort(*order)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    sums = ranges.groupBy(_PART).agg(F.sum(amount).alias("__sum"))
+    ahead = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    starts = sums.select(
+        _PART,
+        F.coalesce(F.sum("__sum").over(ahead), F.lit(0)).alias(_OFFSET),
+        F.sum("__sum").over(Window.partitionBy()).alias(_TOTAL),
+    )
+    inside = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranges.withColumn("__inside", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+        .join(F.broadcast(starts), _PART)
+        .withColumn("__before", F.col(_OFFSET) + F.col("__inside"))
+        .drop(_PART, _POS, _OFFSET, "__inside")
+    )
+
+
 def assign_chunks(
     df: DataFrame,
     order: Sequence[Column],
@@ -161,58 +192,44 @@ def sql_literal(value) -> str | None:
     return None
 
 
-def search_bounds(
-    value: Column, bounds: Sequence, *, default: int, literal_type=None, value_sql: str | None = None
-) -> Column:
-    """1-based index of the first bound >= ``value`` as a balanced CASE tree.
+def bounds_literal(bounds: Sequence, literal_type=None) -> Column:
+    """``bounds`` as one array constant, written as SQL text where each value has such a form."""
+    type_sql = literal_type.simpleString() if literal_type is not None else None
+
+    def text_of(b) -> str | None:
+        if not isinstance(b, tuple):
+            return sql_literal(b)
+        parts = [sql_literal(x) for x in b]
+        if any(p is None for p in parts):
+            return None
+        return "named_struct(" + ", ".join(f"'f{i}', {p}" for i, p in enumerate(parts)) + ")"
+
+    texts = [text_of(b) for b in bounds]
+    if all(t is not None for t in texts):
+        values = F.expr(f"array({', '.join(texts)})")
+    else:
+        values = F.array(*[F.struct(*[F.lit(x) for x in b]) if isinstance(b, tuple) else F.lit(b) for b in bounds])
+    return values.cast(f"array<{type_sql}>") if type_sql else values
+
 
-    ``bounds`` are sorted literals (numbers, strings, dates or tuples given
-    as structs); a value above every bound, or NULL, gets ``default``.  The
-    tree costs log2(len(bounds)) comparisons per row and stays in generated
-    code.  When ``value_sql`` (the value as SQL text) is given and every
-    bound has a plain SQL literal, the tree is written as one SQL
-    expression, which is far cheaper to build than a tree of Column objects.
+def search_bounds(value: Column, bounds: Sequence, *, default: int, literal_type=None) -> Column:
+    """1-based index of the first bound >= ``value``, found by binary search.
+
+    ``bounds`` are sorted values (numbers, strings, dates or tuples given as
+    structs); a value above every bound, or NULL, gets ``default``.  The
+    bounds are one array constant, so the expression stays the same few
+    operations whatever their number, and a row costs log2(n) comparisons.
     """
     if not bounds:
         return F.lit(default)
-    type_sql = literal_type.simpleString() if literal_type is not None else None
+    size = len(bounds)
+    held = bounds_literal(bounds, literal_type)
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(size.bit_length()))])
 
-    def text_of(b) -> str | None:
-        if isinstance(b, tuple):
-            parts = [sql_literal(x) for x in b]
-            if any(p is None for p in parts):
-                return None
-            fields = ", ".join(f"'f{i}', {p}" for i, p in enumerate(parts))
-            struct = f"named_struct({fields})"
-            return f"CAST({struct} AS {type_sql})" if type_sql else struct
-        lit = sql_literal(b)
-        if lit is None:
-            return None
-        return f"CAST({lit} AS {type_sql})" if type_sql else lit
-
-    texts = [text_of(b) for b in bounds] if value_sql else None
-    if texts is not None and all(t is not None for t in texts):
-
-        def build_sql(lo: int, hi: int) -> str:
-            if lo == hi:
-                return str(hi + 1) if hi < len(bounds) else str(default)
-            mid = (lo + hi) // 2
-            return f"CASE WHEN {value_sql} <= {texts[mid]} THEN {build_sql(lo, mid)} ELSE {build_sql(mid + 1, hi)} END"
-
-        tree = build_sql(0, len(bounds))
-        return F.expr(f"CAST(CASE WHEN ({value_sql}) IS NULL THEN {default} ELSE {tree} END AS INT)")
-
-    def lit_of(b) -> Column:
-        out = F.struct(*[F.lit(x) for x in b]) if isinstance(b, tuple) else F.lit(b)
-        return out.cast(literal_type) if literal_type is not None else out
-
-    def build(lo: int, hi: int) -> Column:
-        # first index in [lo, hi) with bound >= value, else hi
-        if lo == hi:
-            return F.lit(hi + 1) if hi < len(bounds) else F.lit(default)
-        mid = (lo + hi) // 2
-        return F.when(value <= lit_of(bounds[mid]), build(lo, mid)).otherwise(
-            build(mid + 1, hi)
-        )
-
-    return F.when(value.isNull(), F.lit(default)).otherwise(build(0, len(bounds))).cast("int")
+    def advance(below: Column, step: Column) -> Column:
+        """``below`` bounds are known to be smaller; try ``step`` more."""
+        smaller = (below + step <= size) & (F.get(held, below + step - 1) < value)
+        return F.when(smaller, below + step).otherwise(below)
+
+    below = F.aggregate(steps, F.lit(0), advance, lambda n: F.when(n < size, n + 1).otherwise(F.lit(default)))
+    return F.when(value.isNull(), F.lit(default)).otherwise(below).cast("int")

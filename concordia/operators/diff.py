@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from concordia.functions.canonical import (
     canonical_row,
-    digest60,
+    digest_parts,
     hash32,
     render_field,
     rendered_fields,
@@ -77,26 +77,40 @@ def group_states(keyed: DataFrame, width: int, aggs: Sequence[Column]) -> DataFr
 
 
 def key_states(df: DataFrame, key: Sequence[str], rows: RowOptions = RowOptions()) -> DataFrame:
-    """One row per key value: ``__rows`` and ``__digest`` (60 bits of the canonical row's MD5).
+    """One row per key value: ``__rows``, and ``__digest0`` and ``__digest1`` (the MD5 of its canonical row).
 
     Key columns are renamed ``__k0, __k1, ...`` so that two sides with
     differently named keys line up by position.
     """
     key = resolve_columns(df, key)
-    digest = digest60(
+    first, second = digest_parts(
         canonical_row(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)
     )
-    keyed = df.select(*[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(key)], digest.alias("__d"))
-    return group_states(keyed, len(key), [F.count(F.lit(1)).alias("__rows"), F.min("__d").alias("__digest")])
+    keyed = df.select(
+        *[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(key)], first.alias("digest0"), second.alias("digest1")
+    )
+    return digest_states(keyed, len(key))
+
+
+def digest_states(keyed: DataFrame, width: int) -> DataFrame:
+    """``key_states`` of rows that already hold ``__k{i}`` and their digests.
+
+    Digests matter only for keys with one row, whose smallest parts are its own.
+    """
+    aggs = [F.min(f"digest{i}").alias(f"__digest{i}") for i in (0, 1)]
+    return group_states(keyed, width, [F.count(F.lit(1)).alias("__rows"), *aggs])
 
 
-def classify(source: DataFrame, target: DataFrame, width: int, *, with_equal: bool = False) -> DataFrame:
+def classify(
+    source: DataFrame, target: DataFrame, width: int, *, with_equal: bool = False, with_rows: bool = False
+) -> DataFrame:
     """Full join of two ``key_states`` results and a ``kind`` per key value.
 
     duplicate: more than one row on either side; missing: only on the
     source; extra: only on the target; changed: different canonical rows;
     equal (only with ``with_equal``): on both sides once with equal rows.
-    NULL key parts match each other.
+    NULL key parts match each other.  ``with_rows`` adds ``source_rows`` and
+    ``target_rows``, 0 for a side without the key.
     """
     encoded = all(f"__v{i}" in source.columns and f"__v{i}" in target.columns for i in range(width))
     pairs = [(f"__v{i}", f"__n{i}") for i in range(width)] if encoded else []
@@ -104,13 +118,13 @@ def classify(source: DataFrame, target: DataFrame, width: int, *, with_equal: bo
         *[F.col(f"__k{i}").alias(f"__s{i}") for i in range(width)],
         *[F.col(c).alias(f"__s{c}") for p in pairs for c in p],
         F.col("__rows").alias("__srows"),
-        F.col("__digest").alias("__sdigest"),
+        F.struct("__digest0", "__digest1").alias("__sdigest"),
     )
     t = target.select(
         *[F.col(f"__k{i}").alias(f"__t{i}") for i in range(width)],
         *[F.col(c).alias(f"__t{c}") for p in pairs for c in p],
         F.col("__rows").alias("__trows"),
-        F.col("__digest").alias("__tdigest"),
+        F.struct("__digest0", "__digest1").alias("__tdigest"),
     )
     if encoded:
         # Plain equality on (value, is-NULL): NULL parts match, and the join
@@ -132,7 +146,8 @@ def classify(source: DataFrame, target: DataFrame, width: int, *, with_equal: bo
         F.when(present_in_source, F.col(f"__s{i}")).otherwise(F.col(f"__t{i}")).alias(f"__k{i}")
         for i in range(width)
     ]
-    out = joined.select(*keys, kind.alias("kind"))
+    counts = [F.coalesce(f"__{s}rows", F.lit(0)).alias(f"{n}_rows") for s, n in (("s", "source"), ("t", "target"))]
+    out = joined.select(*keys, kind.alias("kind"), *(counts if with_rows else []))
     return out if with_equal else out.where(F.col("kind").isNotNull())
 
 
@@ -317,7 +332,3 @@ def key_text_of(df: DataFrame, key: Sequence[str]) -> Column:
     """Canonical key fields joined by '|' (NULL parts as the marker)."""
     types = {f.name: f.dataType for f in df.schema.fields}
     return F.concat_ws("|", *[render_field(F.col(f"`{k}`"), types[k]) for k in key])
-
-
-def as_type(dtype: T.DataType) -> str:
-    return dtype.simpleString()

@@ -10,7 +10,6 @@ distinct parent tuples; counts are summed back.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +18,6 @@ from concordia.operators.checksums import resolve_columns
 from concordia.operators.diff import key_text_of
 
 
-@dataclass(frozen=True)
-class ForeignKey:
-    """A foreign key: child columns paired by position with parent columns."""
-
-    name: str
-    child_schema: str
-    child_table: str
-    child_columns: tuple[str, ...]
-    parent_schema: str
-    parent_table: str
-    parent_columns: tuple[str, ...]
-
-
 def _any_null(cols: Sequence[str]) -> Column:
     return F.exists(F.array(*[F.col(f"`{c}`").isNull() for c in cols]), lambda x: x)
 

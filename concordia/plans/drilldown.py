@@ -26,7 +26,7 @@ from concordia.operators.checksums import (
     source_bounds,
 )
 from concordia.operators.chunking import assign_chunks, chunk_of_rank, global_rank
-from concordia.operators.diff import classify, group_states
+from concordia.operators.diff import classify, digest_states
 
 _MISMATCH_SCHEMA = (
     "chunk_id int, source_sum bigint, target_sum bigint, source_rows bigint, target_rows bigint"
@@ -84,10 +84,7 @@ class SharedChunks:
 
         def states(df: DataFrame) -> DataFrame:
             inside = self.assign(df, self.names).where(F.col("chunk_id").isin(flagged))
-            keyed = inside.select(*self.names, F.col("digest").alias("__d"))
-            return group_states(
-                keyed, len(self.names), [F.count(F.lit(1)).alias("__rows"), F.min("__d").alias("__digest")]
-            )
+            return digest_states(inside.select(*self.names, "digest0", "digest1"), len(self.names))
 
         out = classify(states(self.src), states(self.tgt), len(self.key))
         return out.select(*[F.col(f"__k{i}").alias(k) for i, k in enumerate(self.key)], "kind")
@@ -97,7 +94,7 @@ def _narrow(df: DataFrame, key: Sequence[str], names: Sequence[str], rows: RowOp
     """Key columns renamed ``__k0..``, row hash and digest, checkpointed once."""
     hashed = hashed_rows(df, key, rows, keep_digest=True)
     return hashed.select(
-        *[F.col(f"`{k}`").alias(n) for k, n in zip(key, names)], "row_hash", "digest"
+        *[F.col(f"`{k}`").alias(n) for k, n in zip(key, names)], "row_hash", "digest0", "digest1"
     ).checkpoint(eager=True)
 
 
@@ -202,10 +199,3 @@ def bisect_mismatches(
     for f in finals[1:]:
         out = out.unionByName(f)
     return out
-
-
-def drilldown_keys(shared: SharedChunks, table_name: str, key_text) -> DataFrame:
-    """``table_name, key_text, kind`` for the differing keys of one pair."""
-    diff = shared.row_diff()
-    return diff.select(F.lit(table_name).alias("table_name"), key_text(diff).alias("key_text"), "kind")
-

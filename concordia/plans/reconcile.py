@@ -24,8 +24,6 @@ from concordia.operators.checksums import (
     ChunkSpec,
     RowOptions,
     ORDER_KEY,
-    chunk_sums,
-    chunked_rows,
     side_chunk_sums,
 )
 from concordia.operators.integrity import orphan_count
@@ -93,12 +91,6 @@ class PairResult:
         return r
 
 
-def side_checksums(df: DataFrame, spec: ChunkSpec) -> list[tuple[int, int, int]]:
-    """(chunk_id, chunk_sum, rows_in_chunk) of one side; at most ``chunks`` rows."""
-    sums = chunk_sums(chunked_rows(df, spec)).orderBy("chunk_id").collect()
-    return [(r["chunk_id"], r["chunk_sum"], r["rows_in_chunk"]) for r in sums]
-
-
 def mismatched(source_chunks: Sequence, target_chunks: Sequence) -> list[tuple]:
     """Chunks whose sum or count differs, or that exist on one side only."""
     s = {c[0]: c for c in source_chunks}

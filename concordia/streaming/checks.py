@@ -111,8 +111,7 @@ def stream_row_diff(
 ) -> DataFrame:
     """Classification of streamed target rows against a static source, so far.
 
-    Each batch keeps one row per key (row count, smallest and largest row
-    digest); merged partials are then classified like the batch row diff.
+    Each batch keeps one row per key (row count and row digest); merged partials are then classified like the batch row diff.
     """
     spark = source.sparkSession
     key = resolve_columns(source, key)
@@ -120,22 +119,14 @@ def stream_row_diff(
     names = [f"__k{i}" for i in range(width)]
 
     def reduce_batch(batch: DataFrame) -> DataFrame:
-        return key_states(batch, target_key, rows).select(
-            *names, "__rows", F.col("__digest").alias("__min"), F.col("__digest").alias("__max")
-        )
+        return key_states(batch, target_key, rows).select(*names, "__rows", "__digest0", "__digest1")
 
     run_to_partials(target_stream, reduce_batch, state_dir)
     types = {f.name.lower(): f.dataType.simpleString() for f in source.schema.fields}
     schema = ", ".join(f"__k{i} {types[k.lower()]}" for i, k in enumerate(key))
-    partial = read_partials(spark, state_dir, f"{schema}, __rows bigint, __min bigint, __max bigint")
-    merged = partial.groupBy(*names).agg(
-        F.sum("__rows").alias("__rows"), F.min("__min").alias("__lo"), F.max("__max").alias("__hi")
-    )
-    # Two different digests under one key mean at least two rows: duplicate.
-    target_states = merged.select(
-        *names,
-        F.when(F.col("__lo") != F.col("__hi"), F.greatest(F.col("__rows"), F.lit(2))).otherwise(F.col("__rows")).alias("__rows"),
-        F.col("__lo").alias("__digest"),
+    partial = read_partials(spark, state_dir, f"{schema}, __rows bigint, __digest0 bigint, __digest1 bigint")
+    target_states = partial.groupBy(*names).agg(
+        F.sum("__rows").alias("__rows"), *[F.min(d).alias(d) for d in ("__digest0", "__digest1")]
     )
     out = classify(key_states(source, key, rows), target_states, width)
     return out.select(*[F.col(f"__k{i}").alias(k) for i, k in enumerate(key)], "kind")

@@ -100,13 +100,13 @@ def test_search_bounds_matches_brute_force(spark):
     assert got == [expected(v) for v in values]
 
 
-def test_search_bounds_as_sql_text_matches_brute_force(spark):
+def test_search_bounds_on_texts_matches_brute_force(spark):
     bounds = ["b", "b", "d's", "k\\\\z", "x"]
     values = ["a", "b", "c", "d's", "e", "k", "k\\\\z", "l", "x", "y", None]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [
         r[0]
-        for r in df.select(search_bounds(F.col("s"), bounds, default=7, value_sql="`s`")).collect()
+        for r in df.select(search_bounds(F.col("s"), bounds, default=7)).collect()
     ]
 
     def expected(v):
