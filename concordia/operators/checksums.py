@@ -12,9 +12,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from concordia.functions.canonical import canonical_row, digest_parts, hash32, render_value
-from concordia.operators.chunking import assign_chunks, null_last_key, search_bounds
+from concordia.operators.chunking import assign_chunks, null_last_key, search_sorted
 
 ORDER_KEY = "key"
 ORDER_KEY_TEXT = "key_text"
@@ -219,9 +220,15 @@ def assign_shared_chunks(
     if len(key) > 1:
         any_null = F.exists(F.array(*[F.col(f"`{k}`").isNull() for k in key]), lambda x: x)
         value = F.when(~any_null, value)
+    if not bounds:
+        return hashed.withColumn("chunk_id", F.lit(last_chunk))
     value_type = hashed.select(value.alias("v")).schema[0].dataType
-    return hashed.withColumn(
-        "chunk_id", search_bounds(value, bounds, default=last_chunk, literal_type=value_type)
+    # A one-value subquery holds the bounds, so plans stay short however many there are.
+    schema = T.StructType([T.StructField("bounds", T.ArrayType(value_type))])
+    held = hashed.sparkSession.createDataFrame([(list(bounds),)], schema).scalar()
+    chunk = search_sorted(F.col("__value"), F.col("__bounds"), len(bounds), last_chunk)
+    return (
+        hashed.withColumns({"__bounds": held, "__value": value}).withColumn("chunk_id", chunk).drop("__bounds", "__value")
     )
 
 

@@ -166,70 +166,24 @@ def null_last_key(columns: Sequence[Column]) -> list[Column]:
     return [c.asc_nulls_last() for c in columns]
 
 
-def sql_literal(value) -> str | None:
-    """A SQL literal for a collected key value, or None when it has no safe form."""
-    import datetime as dt
-    from decimal import Decimal
-
-    if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, int):
-        return str(value)
-    if isinstance(value, float):
-        if value != value or value in (float("inf"), float("-inf")):
-            return None
-        return f"{value!r}D"
-    if isinstance(value, Decimal):
-        return f"{value}BD"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(value, dt.datetime):
-        return None if value.tzinfo is not None else f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
-    if isinstance(value, dt.date):
-        return f"DATE '{value.isoformat()}'"
-    return None
-
-
-def bounds_literal(bounds: Sequence, literal_type=None) -> Column:
-    """``bounds`` as one array constant, written as SQL text where each value has such a form."""
-    type_sql = literal_type.simpleString() if literal_type is not None else None
-
-    def text_of(b) -> str | None:
-        if not isinstance(b, tuple):
-            return sql_literal(b)
-        parts = [sql_literal(x) for x in b]
-        if any(p is None for p in parts):
-            return None
-        return "named_struct(" + ", ".join(f"'f{i}', {p}" for i, p in enumerate(parts)) + ")"
-
-    texts = [text_of(b) for b in bounds]
-    if all(t is not None for t in texts):
-        values = F.expr(f"array({', '.join(texts)})")
-    else:
-        values = F.array(*[F.struct(*[F.lit(x) for x in b]) if isinstance(b, tuple) else F.lit(b) for b in bounds])
-    return values.cast(f"array<{type_sql}>") if type_sql else values
-
-
-def search_bounds(value: Column, bounds: Sequence, *, default: int, literal_type=None) -> Column:
-    """1-based index of the first bound >= ``value``, found by binary search.
-
-    ``bounds`` are sorted values (numbers, strings, dates or tuples given as
-    structs); a value above every bound, or NULL, gets ``default``.  The
-    bounds are one array constant, so the expression stays the same few
-    operations whatever their number, and a row costs log2(n) comparisons.
+def search_sorted(value: Column, bounds: Column, size: int, default: int) -> Column:
+    """1-based index of the first of ``size`` ascending ``bounds`` (an array) at or above ``value``.
+
+    A value above every bound, or NULL, gets ``default``.  A row costs
+    log2(size) comparisons, and the expression is as short for ten thousand
+    bounds as for ten.
     """
-    if not bounds:
-        return F.lit(default)
-    size = len(bounds)
-    held = bounds_literal(bounds, literal_type)
     steps = F.array(*[F.lit(1 << i) for i in reversed(range(size.bit_length()))])
 
     def advance(below: Column, step: Column) -> Column:
         """``below`` bounds are known to be smaller; try ``step`` more."""
-        smaller = (below + step <= size) & (F.get(held, below + step - 1) < value)
+        smaller = (below + step <= size) & (F.get(bounds, below + step - 1) < value)
         return F.when(smaller, below + step).otherwise(below)
 
-    below = F.aggregate(steps, F.lit(0), advance, lambda n: F.when(n < size, n + 1).otherwise(F.lit(default)))
-    return F.when(value.isNull(), F.lit(default)).otherwise(below).cast("int")
+    found = F.aggregate(steps, F.lit(0), advance, lambda n: F.when(n < size, n + 1).otherwise(F.lit(default)))
+    return F.when(value.isNull(), F.lit(default)).otherwise(found).cast("int")
+
+
+def search_bounds(value: Column, bounds: Sequence, *, default: int) -> Column:
+    """``search_sorted`` in a list of plain values; NULL or above all of them: ``default``."""
+    return search_sorted(value, F.array(*[F.lit(b) for b in bounds]), len(bounds), default) if bounds else F.lit(default)

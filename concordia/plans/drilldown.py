@@ -80,10 +80,12 @@ class SharedChunks:
 
     def row_diff(self, flagged: Sequence[int] | None = None) -> DataFrame:
         """Differing keys of the flagged chunks with their kind."""
-        flagged = self.flagged() if flagged is None else list(flagged)
+        flagged = self.flagged() if flagged is None else flagged
+        # At most one id per chunk.
+        wanted = F.broadcast(self.source.sparkSession.createDataFrame([(c,) for c in flagged], "chunk_id int"))
 
         def states(df: DataFrame) -> DataFrame:
-            inside = self.assign(df, self.names).where(F.col("chunk_id").isin(flagged))
+            inside = self.assign(df, self.names).join(wanted, "chunk_id", "left_semi")
             return digest_states(inside.select(*self.names, "digest0", "digest1"), len(self.names))
 
         out = classify(states(self.src), states(self.tgt), len(self.key))
