@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.llm import encoding, fingerprints, mixing, near_copies, neighbours, passages, privacy, shards, toxicity, web_archive
+from concordia.llm import alignment, encoding, fingerprints, mixing, near_copies, neighbours, passages, privacy, shards, toxicity, web_archive
 from concordia.llm.common import table, word_count
 
 
@@ -89,3 +89,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what stays."""
     rows = passages.drop_repeats(table(spark, data_dir, "documents"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in each document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, data_dir, "documents")
+    return alignment.align(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
