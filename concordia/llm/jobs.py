@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.llm import alignment, encoding, fingerprints, mixing, near_copies, neighbours, passages, privacy, shards, toxicity, web_archive
+from concordia.llm import alignment, encoding, fingerprints, mixing, near_copies, neighbours, passages, privacy, shards, toxicity, url_rules, web_archive, whitening
 from concordia.llm.common import table, word_count
 
 
@@ -96,3 +96,18 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None =
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = table(spark, data_dir, "documents")
     return alignment.align(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of each vector; a deviation too large for a long is NULL."""
+    rows = whitening.whiten(table(spark, data_dir, "embeddings"))
+    return rows.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep by their address: a short list of host rules, and rules mined from what they decide."""
+    rules = [
+        url_rules.HostRule("allow", "com"), url_rules.HostRule("block", "example.com", "/en/"), url_rules.HostRule("allow", "www.example.com", "/en/"),
+        url_rules.HostRule("block", "net", "/es/"), url_rules.HostRule("block", "net", "/fr/"),
+    ]
+    return url_rules.judge(table(spark, data_dir, "pages"), rules)
