@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +39,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _free_memory() -> None:
+    """Give freed memory back to the system, where the C library has a call for it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 T = TypeVar("T")
 _CACHE: dict = {}
 
@@ -47,6 +58,9 @@ def worker_cache(key: str, make: Callable[[], T]) -> T:
     Only the last one's memory is kept, so that they don't add up.
     """
     if key not in _CACHE:
-        _CACHE.clear()
+        if _CACHE:
+            _CACHE.clear()
+            gc.collect()
+            _free_memory()
         _CACHE[key] = make()
     return _CACHE[key]

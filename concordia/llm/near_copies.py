@@ -1,22 +1,22 @@
 """Find documents whose word 5-grams overlap by 80% or more, without missing a pair.
 
-The join follows the PartEnum scheme.  The domain of 5-grams is split into
-parts by hash; what a document has in one part, hashed, is a signature.  Two
-sets that differ in at most k 5-grams differ in at most k parts, so they agree
-on one of the first k + 1 parts that either fills, and a document needs no
-more signatures than that.  The number of parts depends on the band of set
-sizes; sets near the edge of a band sign for the next band as well.
+The join follows the PartEnum scheme.  The domain of 5-grams is split by hash
+into regions, and each region into three parts.  Of two sets that differ in
+few enough 5-grams, some region differs in one 5-gram at most, so the sets
+agree on two of its parts: these, hashed, are a signature, and a set signs
+each region three times, each time without one part.
 
 5-grams that very many documents share say little and would bring together
-documents with nothing else in common.  The first level of signatures leaves
-them out.  A document that has too few other 5-grams to fill k + 1 parts signs
-at the next level too, which covers all 5-grams, and where even that fills too
-few parts at a last one where each 5-gram is its own part.  Of any two similar
-documents, the one that stops first has signatures that the other must share.
+documents with nothing else in common, so regions hold only the others.  A
+set with too few of these signs with single ones as well.  Only pairs without
+any rare 5-gram in common are left then; they consist almost wholly of common
+ones and are nearly equal in size, so they meet by size and regions of all
+their 5-grams.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from concordia.llm.common import WORD, saved
+from concordia.llm.common import WORD, saved, worker_cache
 from concordia.llm.components import components
 
 GRAM = 5
@@ -35,6 +35,7 @@ FACTOR = np.uint64(0xD6E8FEB86659FD93)
 COMMON = 1 / 200  # share of the documents that makes a slot common
 FIRST_LETTERS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks for the first n of eight bytes
 LONG_WORD = 64
+FINE = 1.07  # growth of the size bands for sets of common grams
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -87,27 +88,75 @@ def node_of(grams: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63) if len(grams) else None
 
 
+def band_of(size: int) -> int:
+    """Size bands grow by half an octave; a similar set is in the next band at most."""
+    return int(2 * math.log2(size) + 1e-9)
+
+
+def largest(band: int) -> int:
+    """The largest size in a band."""
+    return math.ceil(2 ** ((band + 1) / 2) - 1e-9) - 1
+
+
+def signed_regions(grams: np.ndarray, regions: int, apart: int, key: int) -> tuple[np.ndarray, bool]:
+    """Signatures of the regions of the hash domain, each with one of its three parts left out.
+
+    Sets that differ in ``apart`` grams at most differ in one gram at most in
+    some region, unless they have too few grams; the flag tells that this set
+    has enough.  A region counts twice if it still has grams whichever part is
+    left out, and once if all its grams are in one part.
+    """
+    part = ((grams >> np.uint64(32)) * np.uint64(3 * regions) >> np.uint64(32)).astype(np.int64)  # ascending, as grams are
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+    inside, filled = np.zeros(3 * regions, np.uint64), np.zeros(3 * regions, bool)
+    if len(part):
+        inside[part[starts]] = np.add.reduceat(_mixed(grams + np.uint64(key)), starts)
+        filled[part[starts]] = True
+    inside, filled = inside.reshape(-1, 3), filled.reshape(-1, 3)
+    number = filled.sum(1)
+    weight = np.cumsum(np.minimum(number, 2))
+    used = int(np.searchsorted(weight, apart + 1)) + 1
+    left = inside.sum(1, keepdims=True)[:used] - inside[:used]
+    place = np.arange(left.size, dtype=np.uint64).reshape(-1, 3) << np.uint64(16) | np.uint64(key)
+    return _mixed(left + _mixed(place))[(number[:, None] > filled)[:used]], bool(weight[-1] > apart)
+
+
 def signatures(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Signatures of a set; two sets with a Jaccard index of 0.8 or more share one."""
-    size = len(grams)
-    band = size.bit_length()
+    """Signatures of a set; two sets with a Jaccard index of 0.8 or more share one.
+
+    The last bit is no part of a signature: it marks a guest, which looks for
+    smaller sets than itself and has no business with other guests.
+    """
+    size, out, enough = len(grams), [], True
     rare = grams[~common[grams & np.uint64(SLOTS - 1)]]
-    out = []
-    for b in (band, band + 1)[: 1 + (5 * size >= 4 << band)]:
-        parts = np.uint64(max(1, (1 << b) // 3))
+    for band in range(band_of(size), band_of(5 * size // 4) + 1):
         # Similar sets differ by a ninth of their joint size at most; here is the largest partner in this band.
-        apart = (size + min(5 * size // 4, (1 << b) - 1)) // 9
-        for level, some in enumerate((rare, grams, grams)):
-            # Grams are sorted hashes, so each part is a run of them.
-            part = (some >> np.uint64(32)) * parts >> np.uint64(32) if level < 2 else some
-            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
-            part = part[starts]
-            if len(part):
-                inside = np.add.reduceat(_mixed(some + np.uint64(level)), starts)
-                out.append(_mixed(inside + _mixed(part + np.uint64(b << 3 | level)))[: apart + 1])
-            if len(part) > apart:
-                break
-    return np.concatenate(out).view(np.int64)
+        apart = (size + min(5 * size // 4, largest(band))) // 9
+        signs, whole = signed_regions(rare, largest(band) // 8 + 1, apart, band << 2)
+        out.append(signs)
+        enough &= whole
+    if enough:
+        return np.concatenate(out).view(np.int64) & ~1
+    # A fifth of a set's grams at most are not in a similar one, so the first rare gram of both is among these.
+    out.append(_mixed(rare[: size // 5 + 1] + np.uint64(1)))
+    guests = [rare[:0]]
+    if 5 * len(rare) <= size:
+        # What is left are pairs without a rare gram in common.  Their sizes can only differ so far, as the smaller set must
+        # hold four fifths of both; both sign for the smaller one's size.
+        most = min(size, (5 * size - 9 * len(rare)) // 4)
+        for band in range(fine_band(-(-4 * size // 5)), fine_band(most) + 1):
+            top = math.ceil(FINE ** (band + 1))
+            apart = (size + (5 * size // 4 if fine_band(size) == band else min(top, size))) // 9
+            signs, whole = signed_regions(grams, top // 7 + 1, apart, band << 2 | 2)
+            if not whole:
+                signs = np.append(signs, _mixed(grams[: apart + 1] + _mixed(np.array([band << 2 | 3], np.uint64))))
+            guests.append(signs[:0] if fine_band(size) == band else signs)
+            out.append(signs if fine_band(size) == band else signs[:0])
+    return np.concatenate([np.concatenate(out).view(np.int64) & ~1, np.concatenate(guests).view(np.int64) | 1])
+
+
+def fine_band(size: int) -> int:
+    return int(math.log(size, FINE) + 1e-9)
 
 
 def sketch(grams: np.ndarray) -> bytes:
@@ -141,6 +190,7 @@ def common_slots(docs: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_cache("near copies", dict)  # frees what an earlier operation left
         counts, docs = np.zeros(SLOTS, np.int64), 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
@@ -166,7 +216,7 @@ def _nodes(docs: DataFrame, common: np.ndarray) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, sizes, nodes, signs, sketches = set(), [], [], [], []
+            seen, sizes, nodes, signs, sketches, rare = set(), [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 grams = gram_set(text)
                 node = node_of(grams)
@@ -175,30 +225,32 @@ def _nodes(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 new = node is not None and node not in seen
                 signs.append(signatures(grams, shared.value) if new else None)
                 sketches.append(sketch(grams) if new else None)
+                rare.append(int(np.count_nonzero(~shared.value[grams & np.uint64(SLOTS - 1)])))
                 seen.add(node)
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
-            columns = [batch.column(0), batch.column(2), *map(pa.array, (sizes, nodes, signs, sketches), kinds)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "node", "signatures", "sketch"])
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int64())
+            columns = [batch.column(0), batch.column(2), *map(pa.array, (sizes, nodes, signs, sketches, rare), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "node", "signatures", "sketch", "rare"])
 
-    schema = "doc_id long, text_key long, n_shingles long, node long, signatures array<long>, sketch binary"
+    schema = "doc_id long, text_key long, n_shingles long, node long, signatures array<long>, sketch binary, rare long"
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(sign, schema)
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by signature, those whose signature several nodes have, with the smallest of these.
+    """Of rows sorted by signature, those whose signature several nodes have, with the first of these.
 
-    A signature's rows may fill many batches; its smallest node so far goes on to the next one.
+    A signature's rows may fill many batches; its first node goes on to the
+    next one.  Signatures that only guests have are dropped.
     """
     last = np.zeros((2, 0), np.int64)
     for batch in batches:
         if batch.num_rows:
             sign, node = (np.append(kept, batch.column(i).to_numpy()) for i, kept in enumerate(last))
-            starts = np.flatnonzero(np.append(True, sign[1:] != sign[:-1]))
-            least, most = np.minimum.reduceat(node, starts), np.maximum.reduceat(node, starts)
+            starts = np.flatnonzero(np.append(True, sign[1:] >> 1 != sign[:-1] >> 1))
             group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(sign)))
-            met = (least < most)[group]
-            yield pa.RecordBatch.from_arrays([pa.array(c[met]) for c in (sign, node, least[group])], names=["sign", "node", "first"])
-            last = np.array([sign[-1:], least[-1:]])
+            first = node[starts]
+            met = (np.logical_or.reduceat(node != first[group], starts) & (sign[starts] & 1 == 0))[group]
+            yield pa.RecordBatch.from_arrays([pa.array(c[met]) for c in (sign, node, first[group])], names=["sign", "node", "first"])
+            last = np.array([sign[starts[-1:]], first[-1:]])
 
 
 def _gram_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -264,8 +316,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     second checks every pair that shares a signature and is still apart.
     """
     nodes = saved(_nodes(docs, common_slots(docs)), "near-nodes")
-    signs = nodes.filter("signatures is not null").select(F.explode("signatures").alias("sign"), "node")
-    signs = signs.repartition("sign").sortWithinPartitions("sign")
+    signs = nodes.filter("signatures is not null").select(F.explode("signatures").alias("sign"), "node", "rare")
+    # The set with the fewest rare 5-grams comes first: in a family of edited copies, most resemble that one.
+    signs = signs.repartition(F.shiftright("sign", 1)).sortWithinPartitions("sign", "rare", "node").drop("rare")
     met = saved(signs.mapInArrow(_met, "sign long, node long, first long"), "near-met")
 
     counts = met.filter("node <> first").groupBy("node", "first").agg(F.count("*").alias("shared"))
@@ -273,11 +326,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = saved(_similar(docs, nodes, pairs.select("a", "b")), "near-links")
     roots = components(links)
 
-    placed = met.join(roots, "node", "left").select("sign", "node", F.coalesce("root", "node").alias("root")).distinct()
+    guest = (F.col("sign").bitwiseAND(1) == 1).alias("guest")
+    placed = met.join(roots, "node", "left").select(F.shiftright("sign", 1).alias("sign"), guest, "node", F.coalesce("root", "node").alias("root")).distinct()
     mixed = placed.groupBy("sign").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     placed = saved(placed.join(mixed.select("sign"), "sign"), "near-apart")
-    a, b = (placed.select("sign", F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
-    apart = a.join(b, "sign").filter("root_a < root_b").select("a", "b").distinct()
+    a, b = (placed.select("sign", F.col("node").alias(x), F.col("root").alias(f"root_{x}"), F.col("guest").alias(f"guest_{x}")) for x in "ab")
+    apart = a.join(b, "sign").filter("root_a < root_b and not (guest_a and guest_b)").select("a", "b").distinct()
     roots = components(links.union(_similar(docs, nodes, apart)))
 
     known = nodes.groupBy("node").agg(F.min("doc_id").alias("least")).filter("node is not null")

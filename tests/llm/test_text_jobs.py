@@ -105,6 +105,12 @@ def test_near_copies_equal_all_pairs(docs, texts):
     assert kept == [i for i, s in enumerate(sets) if not s or least[i] == i]
 
 
+def meet(a, b):
+    """Whether two sets share a signature that not both have as guests."""
+    hosts_a, hosts_b = (set((s[s & 1 == 0] >> 1).tolist()) for s in (a, b))
+    return bool(hosts_a & set((b >> 1).tolist()) or hosts_b & set((a >> 1).tolist()))
+
+
 @pytest.mark.parametrize("size", [1, 3, 4, 7, 15, 16, 40, 127, 128, 600])
 def test_similar_sets_share_a_signature(size):
     draw = np.random.default_rng(size)
@@ -114,7 +120,7 @@ def test_similar_sets_share_a_signature(size):
             gone = draw.integers(0, size // 5 + 1)
             b = np.union1d(a[gone:], draw.integers(0, 1 << 63, draw.integers(0, size // 4 + 1)).astype(np.uint64))
             if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)):
-                assert np.intersect1d(near_copies.signatures(a, common), near_copies.signatures(b, common)).size
+                assert meet(near_copies.signatures(a, common), near_copies.signatures(b, common))
 
 
 def test_word_hashes_tell_words_apart_wherever_they_stand():
@@ -127,10 +133,25 @@ def test_word_hashes_tell_words_apart_wherever_they_stand():
 
 @pytest.mark.parametrize("size", [1, 3, 100])
 def test_shared_signatures_are_found_across_batches(size):
-    rows = [(sign, (7 * i + sign) % (1 + sign % 5)) for sign in range(12) for i in range(9)]
+    rows = [(2 * sign, (7 * i + sign) % (1 + sign % 5)) for sign in range(12) for i in range(9)]
     batches = [pa.RecordBatch.from_pydict({"sign": [r[0] for r in part], "node": [r[1] for r in part]}) for part in (rows[i : i + size] for i in range(0, len(rows), size))]
     found = {(r["sign"], r["node"]) for b in near_copies._met(iter(batches)) for r in b.to_pylist()}
-    assert found == {r for r in rows if r[0] % 5}
+    assert found == {r for r in rows if r[0] // 2 % 5}
+
+
+def test_guests_meet_only_hosts():
+    rows = {"sign": [2, 3, 5, 5, 6, 7, 7], "node": [1, 2, 3, 4, 5, 5, 6]}
+    found = [tuple(r.values()) for b in near_copies._met(iter([pa.RecordBatch.from_pydict(rows)])) for r in b.to_pylist()]
+    assert found == [(2, 1, 1), (3, 2, 1), (6, 5, 5), (7, 5, 5), (7, 6, 5)]
+
+
+def test_texts_around_one_passage_are_not_all_compared():
+    draw = np.random.default_rng(1)
+    passage = draw.integers(0, 1 << 63, 100).astype(np.uint64)
+    common = np.zeros(near_copies.SLOTS, bool)
+    common[(passage & np.uint64(near_copies.SLOTS - 1)).astype(np.int64)] = True
+    signs = [near_copies.signatures(np.union1d(passage, draw.integers(0, 1 << 63, 28).astype(np.uint64)), common) for _ in range(200)]
+    assert not any(meet(a, b) for i, a in enumerate(signs) for b in signs[:i])
 
 
 def test_repeated_passages_equal_a_scan(docs, texts):
@@ -261,11 +282,17 @@ def test_tokens_equal_the_library(spark, docs, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    rows = encoding.encode(docs, path, words=100)
+    rows = encoding.encode(docs, path, words=100, decoded="again")
     rows = rows.withColumn("back", encoding.decode(F.col("ids"), spark, path)).collect()
     for r in rows:
         want = library.encode(r.text or "", add_special_tokens=False).ids
-        assert bytes(r.ids) == struct.pack(f"<{len(want)}I", *want) and r.back == (r.text or "")
+        assert bytes(r.ids) == struct.pack(f"<{len(want)}I", *want) and r.back == r.again == (r.text or "")
+
+
+def test_frequent_words_are_chosen_by_count(spark):
+    counts = spark.createDataFrame([(f"w{i}", 1 << i // 10) for i in range(50)], "word string, n long")
+    assert sorted(r.word for r in encoding.frequent_words(counts, 25)) == [f"w{i}" for i in range(30, 50)]
+    assert encoding.frequent_words(counts, 5) == []
 
 
 def test_lexicon_finds_exactly_its_words(scratch):
@@ -293,6 +320,15 @@ def test_nearest_vectors_recall(spark):
     assert hits >= 0.9 * 900
 
 
+def test_equal_vectors_score_the_same(spark):
+    vectors = np.random.default_rng(8).normal(size=(60, 64)).astype(np.float32)
+    rows = [(60 * copy + i, v.tolist()) for copy in range(6) for i, v in enumerate(vectors)]
+    out = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0).toPandas()
+    for _, found in out.sort_values("rank").groupby("query_id"):
+        assert found.groupby(found.vec_id % 60).score.nunique().max() == 1
+        assert list(found.vec_id) == [i for _, i in sorted(zip(-found.score, found.vec_id))]
+
+
 def test_long_vectors_are_found_at_wide_angles(spark):
     draw = np.random.default_rng(7)
     vectors = draw.normal(size=(6000, 32))
