@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import math
 import re
 import unicodedata
 from collections import Counter
@@ -25,9 +26,9 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from concordia.llm.common import worker_cache
+from concordia.llm.common import saved, worker_cache
 from concordia.llm.lexicon import Lexicon, compile_lexicon
 from concordia.session import scratch_path
 
@@ -180,7 +181,7 @@ class Splitter:
 class Pieces(dict):
     """Packed ids of the pieces met so far, each with the space before it."""
 
-    def __init__(self, pairs: BytePairs, lexicon: Lexicon | None, most: int = 600_000) -> None:
+    def __init__(self, pairs: BytePairs, lexicon: Lexicon | None, most: int = 200_000) -> None:
         self.pairs, self.lexicon, self.most, self.splitter = pairs, lexicon, most, Splitter(pairs)
 
     def encode(self, words: set[str]) -> dict[str, bytes]:
@@ -231,7 +232,7 @@ def _joined(parts: list[bytes | None]) -> list[bytes]:
     return out
 
 
-def word_counts(docs: DataFrame, pairs: BytePairs, text: str = "text", most: int = 300_000) -> DataFrame:
+def word_counts(docs: DataFrame, pairs: BytePairs, text: str = "text", most: int = 150_000) -> DataFrame:
     """How often each word occurs in all texts.
 
     Tasks count before the shuffle and pass their counts on whenever they
@@ -264,13 +265,29 @@ def word_counts(docs: DataFrame, pairs: BytePairs, text: str = "text", most: int
     return docs.select(text).mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, words: int) -> list:
+    """The most frequent words, ``words`` of them at most.
+
+    Counts are grouped by size, eight groups to a doubling; a group is taken
+    whole or not at all, so only words that are taken reach the caller.
+    """
+    size = F.floor(8 * F.log2("n"))
+    total, least = 0, math.inf
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        total += row["count"]
+        if total > words:
+            break
+        least = row["size"]
+    return [] if least == math.inf else counts.filter(size >= least).collect()
+
+
 def build_lexicon(docs: DataFrame, pairs: BytePairs, text: str = "text", words: int = 65_536) -> str:
-    """Compile the ``words`` most frequent words; returns the file's place in the shared folder.
+    """Compile the most frequent words, ``words`` at most; returns the file's place in the shared folder.
 
     Longer words are rare and stay outside.
     """
-    counts = word_counts(docs, pairs, text).filter(F.length("word") < 100)
-    top = counts.orderBy(F.desc("n"), "word").limit(words).collect()
+    counts = saved(word_counts(docs, pairs, text).filter((F.length("word") < 100) & (F.col("n") > 1)), "word-counts")
+    top = frequent_words(counts, words)
     path = scratch_path(docs.sparkSession, "lexicon") + ".bin"
     files, place = pyarrow.fs.FileSystem.from_uri(path)
     files.create_dir(place.rpartition("/")[0])
@@ -279,28 +296,41 @@ def build_lexicon(docs: DataFrame, pairs: BytePairs, text: str = "text", words:
     return path
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", words: int = 65_536) -> DataFrame:
+def text_of(packed: bytes | None, tokens: dict[int, bytes]) -> str | None:
+    """The text that packed ids stand for."""
+    return None if packed is None else b"".join(map(tokens.__getitem__, memoryview(packed).cast("I"))).decode("utf-8", "replace")
+
+
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", words: int = 65_536, decoded: str | None = None) -> DataFrame:
     """Add column ``ids``: each text's token ids, packed as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the path of a byte-level tokenizer file.  NULL counts as
     empty text and has no ids.  A special token's own string in a text becomes
-    that token.  An ``ids`` column of the input is replaced.
+    that token.  With ``decoded``, a column of that name holds the text decoded
+    from the ids.  Columns of the input with these names are replaced.  An
+    empty table gives an empty one.
     """
     session = docs.sparkSession
     pairs = BytePairs.read(tokenizer)
     lexicon = build_lexicon(docs, pairs, text, words)
     session.sparkContext.addFile(lexicon)
     tables, file = session.sparkContext.broadcast(pairs), lexicon.rpartition("/")[2]
-    docs = docs.drop("ids")
-    where = docs.columns.index(text)
+    added = [StructField("ids", BinaryType()), *([StructField(decoded, StringType())] if decoded else [])]
+    source = docs.drop(*[f.name for f in added])
+    where = source.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = worker_cache(file, lambda: Pieces(tables.value, Lexicon(SparkFiles.get(file))))
-        for batch in batches:
-            ids = pa.array(known.texts([x or "" for x in batch.column(where).to_pylist()]), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                ids = known.texts([x or "" for x in batch.column(where).to_pylist()])
+                new = [pa.array(ids, pa.binary())]
+                if decoded:
+                    new.append(pa.array([text_of(x, known.pairs.tokens) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *[f.name for f in added]])
 
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("ids", BinaryType())]))
+    return source.mapInArrow(run, StructType([*source.schema.fields, *added]))
 
 
 def decode(ids: Column, session, tokenizer: str) -> Column:
@@ -309,10 +339,6 @@ def decode(ids: Column, session, tokenizer: str) -> Column:
 
     @F.arrow_udf("string")
     def text(packed: pa.Array) -> pa.Array:
-        token = tables.value.tokens.__getitem__
-        return pa.array(
-            [None if x is None else b"".join(map(token, memoryview(x).cast("I"))).decode("utf-8", "replace") for x in packed.to_pylist()],
-            pa.string(),
-        )
+        return pa.array([text_of(x, tables.value.tokens) for x in packed.to_pylist()], pa.string())
 
     return text(ids)

@@ -32,11 +32,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token counts of each document, with digests of its ids and of the text decoded from them."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = encoding.encode(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).select("doc_id", "ids")
-    decoded = encoding.decode(F.col("ids"), spark, tokenizer)
+    docs = encoding.encode(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer, decoded="decoded")
     return docs.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
