@@ -84,7 +84,12 @@ def _found(block: pd.DataFrame, queries: pd.DataFrame, pivots: int, k: int, rank
             likely = lengths * (farthest - footrule(order, seen, pivots))
             near = np.argpartition(-likely, most - 1)[:most]
         near = near[ids[near] != query]
-        scores = vectors[near] @ vector.astype(np.float64)
+        vector = vector.astype(np.float64)
+        scores = vectors[near] @ vector
+        if len(near) > k:  # the last digits depend on a vector's place in the block, so leave some room
+            least = np.partition(scores, -k)[-k] - 1e-12 * lengths[near].max() * np.linalg.norm(vector)
+            near = near[scores >= least]
+        scores = np.cumsum(vectors[near] * vector, axis=1)[:, -1]  # added up in order: equal vectors score the same
         best = np.lexsort((ids[near], -scores))[:k]
         found.append((np.full(len(best), query), ids[near][best], scores[best]))
     return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
