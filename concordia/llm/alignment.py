@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordia.llm.common import saved, worker_cache
-from concordia.llm.encoding import BytePairs
+from concordia.llm.encoding import SPLIT, BytePairs
 
 CHUNK_BYTES = 2_000_000  # texts are joined to chunks of about this size; a longer text is a chunk of its own
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -85,13 +86,15 @@ class Tokenizers:
     """Both tokenizers with the bytes of their tokens."""
 
     def __init__(self, byte_level: str, pieces: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
-        self.a.encode_special_tokens = True
-        tokens = BytePairs.read(byte_level).tokens
+        from tiktoken import Encoding
+
+        pairs = BytePairs.read(byte_level)
+        tokens = {i: t for i, t in pairs.tokens.items() if t.decode("utf-8", "replace") not in pairs.special}
+        # Merges stand in the order of the ids they make, so ids serve as ranks.
+        self.a = Encoding("byte level", pat_str=SPLIT, mergeable_ranks={t: i for i, t in tokens.items()}, special_tokens={})
+        self.path, self.long_gap = byte_level, re.compile(r"\s{1000}")
+        self.b = SentencePieceProcessor(model_file=pieces)
         self.bytes_a = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.bytes_b = [
             bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
@@ -101,10 +104,20 @@ class Tokenizers:
         # Each id as text with what may follow it: another of its side, or the end of its side.
         self.written = [f"{i}{mark}" for n, marks in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;")) for i in range(n) for mark in marks]
 
+    def encode_a(self, text: str) -> list[int]:
+        """Ids by the byte-level tokenizer; its faster library can't split very long white space."""
+        if not self.long_gap.search(text):
+            return self.a.encode_ordinary(text)
+        from tokenizers import Tokenizer
+
+        slow = Tokenizer.from_file(self.path)
+        slow.encode_special_tokens = True
+        return slow.encode(text, add_special_tokens=False).ids
+
     def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
         """Ids by both; none for texts that one of them does not keep byte for byte."""
         spaced = [f" {t}" for t in texts]
-        ids_a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
+        ids_a = map(self.encode_a, spaced)
         out = []
         for text, a, b in zip(spaced, ids_a, self.b.encode(texts, num_threads=1)):
             whole = text.encode()
