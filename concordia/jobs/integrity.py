@@ -16,6 +16,7 @@ from concordia.jobs import (
     source_side,
     target_side,
 )
+from concordia.operators.inclusion import column_inclusions
 from concordia.operators.integrity import orphan_count, orphan_keys
 from concordia.plans.reconcile import foreign_key_report
 from concordia.session import scratch_path
@@ -41,7 +42,7 @@ def fk_orphans_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fk_orphan_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Target foreign-key orphans, also written as the fk_orphans_public CSV report."""
-    report = fk_orphans(spark, data_dir).cache()
+    report = fk_orphans(spark, data_dir).checkpoint(eager=True)
     folder = out_dir or scratch_path(spark, "fk-report")
     write_csv(report, f"{folder.rstrip('/')}/fk_orphans_{TARGET_SCHEMA}")
     return report
@@ -69,3 +70,12 @@ def fk_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = orphan_keys(child, fk["child_columns"], parent, fk["parent_columns"])
         parts.append(keys.select(F.lit(fk["fk_name"]).alias("fk_name"), "key_text", "child_rows"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def undeclared_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References between source tables that no constraint declares."""
+    tables = {t: read(spark, data_dir, f"src_{t.lower()}") for t in ("ORDERS", "ORDER_LINES", "CUSTOMERS", "PAYMENTS")}
+    names = F.explode(F.arrays_zip("child_columns", "parent_columns")).alias("c")
+    declared = _foreign_keys(spark, data_dir, SOURCE_SIDE, SOURCE_SCHEMA).select("child_table", "parent_table", names)
+    declared = declared.select("child_table", F.col("c.child_columns").alias("child_column"), "parent_table", F.col("c.parent_columns").alias("parent_column"))
+    return column_inclusions(tables).join(declared, declared.columns, "left_anti")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concordia.functions.canonical import canonical_row
 from concordia.jobs import read
+from concordia.operators.rekeyed import pair_by_content
 from concordia.operators.totals import compare_totals, line_totals
 from concordia.plans.partition_sums import check_dates, date_report, day_of
 from concordia.plans.reconcile import MATCH, reconcile_frames
@@ -64,3 +66,25 @@ def repair_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     if verdict["status"] != MATCH:
         raise RuntimeError(f"the repaired copy still differs from its source: {verdict.asDict()}")
     return changes
+
+
+def rekeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that were stored under a new number, and how many links still use the old one."""
+    src, tgt = (read(spark, data_dir, f"{side}_payments") for side in ("src", "tgt"))
+    number = F.col("PAYMENT_ID").cast("string")
+
+    def content(df: DataFrame, first: str, last: str) -> DataFrame:
+        names = df.columns[df.columns.index(first) : df.columns.index(last) + 1]
+        return df.withColumn("content", F.md5(canonical_row(df, names)))
+
+    sent = content(src, "ORDER_ID", "COMMITTED_AT").select("PAYMENT_ID", number.alias("no"), "content")
+    stored = content(tgt, "order_id", "committed_at").select("entry_id", "payment_no", F.rtrim("payment_no").alias("no"), "content")
+    lost = sent.join(stored.select("no"), "no", "left_anti").select(F.col("PAYMENT_ID").alias("id"), "content")
+    stray = stored.join(sent.select("no"), "no", "left_anti").select(F.col("entry_id").alias("id"), "content")
+    pairs = pair_by_content(lost, stray).toDF("PAYMENT_ID", "entry_id")
+    links = tgt.groupBy(F.rtrim("previous_no").alias("no")).agg(F.count(F.lit(1)).alias("old_links"))
+    return (
+        pairs.join(tgt.select("entry_id", "payment_no"), "entry_id")
+        .join(links, number == F.col("no"), "left")
+        .select("PAYMENT_ID", "entry_id", "payment_no", F.coalesce("old_links", F.lit(0)).alias("old_links"))
+    )
