@@ -181,7 +181,7 @@ class Splitter:
 class Pieces(dict):
     """Packed ids of the pieces met so far, each with the space before it."""
 
-    def __init__(self, pairs: BytePairs, lexicon: Lexicon | None, most: int = 200_000) -> None:
+    def __init__(self, pairs: BytePairs, lexicon: Lexicon | None, most: int = 400_000) -> None:
         self.pairs, self.lexicon, self.most, self.splitter = pairs, lexicon, most, Splitter(pairs)
 
     def encode(self, words: set[str]) -> dict[str, bytes]:
