@@ -13,6 +13,7 @@ from concordia.llm import alignment
 TEXTS = [
     None, "", " ", "plain words, plain words", "two  spaces\n\nand\ttabs", "<s> <|endoftext|> </s>", "already ▁ marked", "naïve café 漢字 かな 🙂🙂",
     "=" * 300, "plain words again", "plain words again", "unbelievable tokenisation 12345678 " * 400, "é   \x00 ​",
+    "a" + " " * 100_000 + "b",
 ]
 
 
