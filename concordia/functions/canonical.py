@@ -171,47 +171,41 @@ def render_text(col: Column, *, empty_as_null: bool = False, escape: bool = True
     return escape_text(trimmed) if escape else trimmed
 
 
-def _render_json_element(col: Column, dtype: T.DataType, empty_as_null: bool) -> Column:
-    """Canonical text of an element inside a list, map or struct (not escaped)."""
-    return F.coalesce(
-        render_value(col, dtype, empty_as_null=empty_as_null, escape=False),
-        F.lit(NULL_MARKER),
-    )
+def _json_string(text: Column) -> Column:
+    """One text as a JSON string with its quotes."""
+    listed = F.to_json(F.array(text))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
 
 
 def render_other(
     col: Column, dtype: T.DataType, *, empty_as_null: bool = False, escape: bool = True
 ) -> Column:
-    """Booleans, binary, nested values and everything else; NULL stays NULL."""
+    """Booleans, binary, nested values and everything else; NULL stays NULL.
+
+    Elements of lists, maps and structs are rendered as fields are, so that a
+    NULL differs from a stored marker, and then written as JSON.  Map entries
+    are sorted; keys that render alike are all kept.
+    """
+
+    def element(value: Column, kind: T.DataType) -> Column:
+        return render_field(value, kind, empty_as_null=empty_as_null, escape=escape)
+
     if isinstance(dtype, T.BooleanType):
         return col.cast("string")
     if isinstance(dtype, T.BinaryType):
         return F.upper(F.hex(col))
     if isinstance(dtype, T.ArrayType):
-        element = dtype.elementType
-        text = F.to_json(
-            F.transform(col, lambda e: _render_json_element(e, element, empty_as_null))
-        )
+        text = F.to_json(F.transform(col, lambda e: element(e, dtype.elementType)))
     elif isinstance(dtype, T.MapType):
-        entries = F.array_sort(
-            F.transform(
-                F.map_entries(col),
-                lambda e: F.struct(
-                    _render_json_element(e["key"], dtype.keyType, empty_as_null).alias("key"),
-                    _render_json_element(e["value"], dtype.valueType, empty_as_null).alias(
-                        "value"
-                    ),
-                ),
-            )
-        )
-        text = F.when(col.isNull(), F.lit(None)).otherwise(
-            F.to_json(F.map_from_entries(entries))
+        entries = F.transform(
+            F.map_entries(col),
+            lambda e: F.concat(
+                _json_string(element(e["key"], dtype.keyType)), F.lit(":"), _json_string(element(e["value"], dtype.valueType))
+            ),
         )
+        text = F.concat(F.lit("{"), F.array_join(F.array_sort(entries), ","), F.lit("}"))
     elif isinstance(dtype, T.StructType):
-        fields = [
-            _render_json_element(col[f.name], f.dataType, empty_as_null).alias(f.name)
-            for f in dtype.fields
-        ]
+        fields = [element(col[f.name], f.dataType).alias(f.name) for f in dtype.fields]
         text = F.when(col.isNull(), F.lit(None)).otherwise(F.to_json(F.struct(*fields)))
     elif isinstance(dtype, T.VariantType):
         text = F.to_json(col)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from concordia.jobs import DATA_TABLES, read
-from concordia.operators import causes, diff, multisets
+from concordia.operators import causes, diff, multisets, sketches
 from concordia.operators.families import Copy, broken_families
 from concordia.plans import worklist
 from concordia.plans.drilldown import SharedChunks, bisect_mismatches as bisect
@@ -79,6 +79,15 @@ def keyless_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return multisets.unequal_copies(*_pair(spark, data_dir, "ORDER_LINES"))
 
 
+def sketch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row versions held more often on one side, named from a small summary of each table."""
+    parts = []
+    for table, key in DATA_TABLES:
+        found = sketches.sketch_diff(*_pair(spark, data_dir, table), key, [k.lower() for k in key])
+        parts.append(found.select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def drift_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fields of changed rows differ, by table, column and likely cause."""
     parts = []

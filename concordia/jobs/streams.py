@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from concordia.jobs import read
 from concordia.session import scratch_path
-from concordia.streaming import checks
+from concordia.streaming import checks, late_copies
+
+# How long the copy of a payment may take.
+COPY_TIME = dt.timedelta(hours=1)
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +41,17 @@ def stream_chunk_checksums(spark: SparkSession, data_dir: str, state_dir: str |
         read(spark, data_dir, "src_orders"), _stream(spark, data_dir, "tgt_orders"),
         "ORDER_ID", "order_id", state_dir or scratch_path(spark, "stream-chunks"),
     )
+
+
+def stream_late_pairs(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Payments whose copy came more than an hour after they were committed, or not at all."""
+    state = state_dir or scratch_path(spark, "late-pairs")
+    payments = _stream(spark, data_dir, "src_payments").select(F.col("PAYMENT_ID").cast("string").alias("id"), F.col("COMMITTED_AT").alias("at"))
+    copies = _stream(spark, data_dir, "tgt_payments").select(F.rtrim("payment_no").alias("id"), F.col("arrived_at").alias("at"))
+    late_copies.watch_copies(payments, copies, state, COPY_TIME)
+    return late_copies.overdue(spark, state, COPY_TIME).select(
+        F.col("id").cast("long").alias("PAYMENT_ID"),
+        F.col("original_at").alias("committed_at"),
+        F.col("copied_at").alias("arrived_at"),
+        "status",
+    )

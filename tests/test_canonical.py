@@ -115,7 +115,18 @@ def test_other_types(spark):
     ]
     maps = spark.createDataFrame([({"b": 1, "a": 2},), ({"a": 2, "b": 1},)], "m map<string,int>")
     out = maps.select(render_value(F.col("m"), maps.schema["m"].dataType)).collect()
-    assert out[0][0] == out[1][0]
+    assert out[0][0] == out[1][0] == '{"a":"2","b":"1"}'
+    # Keys that only differ in trailing spaces are both kept.
+    alike = spark.createDataFrame([({"a": 1, "a ": 2},), (None,), ({},)], "m map<string,int>")
+    out = alike.select(render_value(F.col("m"), alike.schema["m"].dataType)).collect()
+    assert [r[0] for r in out] == ['{"a":"1","a":"2"}', None, "{}"]
+
+
+def test_list_elements_are_escaped_before_the_list(spark):
+    lists = [[None], ["∅"], ["a|b\\"], [], ["", " "]]
+    assert rendered(spark, lists, "array<string>") == [
+        '["\\∅"]', '["\\\\\\\\\\∅"]', '["a' + "\\" * 5 + '|b' + "\\" * 8 + '"]', "[]", '["",""]',
+    ]
 
 
 def test_rows_keep_field_positions(spark):
