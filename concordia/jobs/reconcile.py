@@ -134,6 +134,7 @@ def run_schema(
     max_rows: int | None = None,
     with_foreign_keys: bool = False,
     on_pair_done=None,
+    parallel_pairs: int = PARALLEL_PAIRS,
 ):
     """Reconcile all discovered pairs and write the reports below ``out_dir``."""
     folder = out_dir or scratch_path(spark, "reconcile")
@@ -151,7 +152,7 @@ def run_schema(
         out_dir=folder,
         extra_reports=extra,
         on_pair_done=on_pair_done,
-        max_parallel_pairs=PARALLEL_PAIRS,
+        max_parallel_pairs=parallel_pairs,
     )
 
 

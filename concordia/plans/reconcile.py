@@ -240,7 +240,7 @@ def reconcile_pairs(
 
     ``target_catalog`` holds the lower-cased (schema, table) names the target
     declares; a pair whose target is not there is MISSING.  A side that
-    cannot be read makes the pair ERROR; the other side is still counted.
+    cannot be read makes the pair ERROR.  Either way the other side is counted.
     With ``max_rows`` a source above that many rows is only counted
     (SKIPPED when the counts agree).  With ``out_dir`` the reports are written
     there as CSV, and a run that was stopped is resumed as long as pairs,
@@ -271,10 +271,14 @@ def reconcile_pairs(
         # a large cluster, so running a few together keeps executors busy.
         with ThreadPoolExecutor(max_workers=max_parallel_pairs) as pool:
             futures = {index: pool.submit(run, index) for index in pending}
-            for index in pending:
-                results[index] = futures[index].result()
-                if on_pair_done is not None:
-                    on_pair_done(index, results[index])
+            try:
+                for index in pending:
+                    results[index] = futures[index].result()
+                    if on_pair_done is not None:
+                        on_pair_done(index, results[index])
+            except BaseException:
+                pool.shutdown(wait=False, cancel_futures=True)  # pairs not begun wait for the next run
+                raise
     reports = build_reports(spark, results)
     if extra_reports:
         reports.update(extra_reports)
@@ -288,8 +292,12 @@ def _reconcile_one(spec, source_side, target_side, target_catalog, max_rows, ord
         spec.target_schema.strip().lower(),
         spec.target_table.strip().lower(),
     ) not in target_catalog:
+        try:
+            source_rows = _count(source_side.read(spec.source_schema, spec.source_table))
+        except TableUnavailable:
+            source_rows = None
         return PairResult(
-            spec, MISSING,
+            spec, MISSING, source_rows,
             error=f"target {spec.target_schema}.{spec.target_table} not found in the target catalog",
         )
     errors = []

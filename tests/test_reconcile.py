@@ -90,6 +90,33 @@ def test_statuses_and_isolation(spark, sides, scratch):
     assert got == {"ORDERS": ("DIFF", None), "SMALL": ("MATCH", 0)}
 
 
+def test_a_readable_side_is_counted_whatever_is_wrong(spark, sides):
+    source, target, _, catalog = sides
+    pairs = [
+        PairSpec("APP", "SMALL", "public", "gone", ("ID",), 10),
+        PairSpec("APP", "SMALL", "public", "small", ("NO_SUCH",), 10),
+    ]
+    run = reconcile_pairs(spark, pairs, source, target, target_catalog=catalog)
+    assert [(r.status, r.source_rows, r.target_rows) for r in run.results] == [("MISSING", 100, None), ("ERROR", 100, 100)]
+
+
+def test_a_stop_leaves_waiting_pairs_to_the_next_run(spark, sides):
+    source, target, pairs, _ = sides
+    begun = []
+
+    class Watched:
+        def read(self, schema, table):
+            begun.append(table)
+            return source.read(schema, table)
+
+    def stop(index, result):
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        reconcile_pairs(spark, [pairs[1]] * 12, Watched(), target, on_pair_done=stop, max_parallel_pairs=2)
+    assert len(begun) < 12
+
+
 def test_reports_round_trip(spark, sides, scratch):
     source, target, pairs, catalog = sides
     out = f"{scratch}/out"
