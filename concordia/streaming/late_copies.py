@@ -3,8 +3,8 @@
 Originals and copies are read as one stream.  Spark's state keeps, for every
 id, the earliest time of the original and of a copy, however late or often
 they come.  What changed in a micro-batch is written under its number, in
-folders by the day of the original, so a repeated batch replaces itself.
-After each batch a report follows on the days it can have changed: those of
+folders by the month of the original, so a repeated batch replaces itself.
+After each batch a report follows on the months it can have changed: those of
 the rows it brought, and those whose time ran out as the clock moved on.
 """
 
@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_CHANGES = "id string, original_at timestamp, copied_at timestamp, latest timestamp, day date, batch int"
+_CHANGES = "id string, original_at timestamp, copied_at timestamp, latest timestamp, month date, batch int"
 _NOTICES = "id string, original_at timestamp, copied_at timestamp, status string, batch int"
 _CLOCK = "clock bigint, batch int"  # microseconds since 1970
 
@@ -55,8 +55,8 @@ def watch_copies(originals: DataFrame, copies: DataFrame, state_dir: str, wait:
     )
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        changed = batch.withColumn("day", F.to_date("original_at"))
-        changed.write.mode("overwrite").partitionBy("day").parquet(f"{root}/changes/batch={number}")
+        changed = batch.withColumn("month", F.trunc("original_at", "month"))
+        changed.write.mode("overwrite").partitionBy("month").parquet(f"{root}/changes/batch={number}")
         new = spark.read.schema(_CHANGES).parquet(f"{root}/changes").where(F.col("batch") == number)
         before = _clock(spark, root, number) if number else None
         newest = new.agg(F.unix_micros(F.max("latest"))).first()[0]
@@ -82,13 +82,13 @@ def _clock(spark: SparkSession, root: str, before: int | None = None) -> int | N
 
 
 def _notices(spark, root, number, new, wait, before, after) -> DataFrame:
-    """What a batch reports: overdue rows of the days it touches, and 'in time' for rows it brought that are not."""
+    """What a batch reports: overdue rows of the months it touches, and 'in time' for rows it brought that are not."""
     changes = spark.read.schema(_CHANGES).parquet(f"{root}/changes").where(F.col("batch") <= number)
-    touched = F.col("day").isin([r["day"] for r in new.select("day").distinct().collect() if r["day"]])
+    touched = F.col("month").isin([r["month"] for r in new.select("month").distinct().collect() if r["month"]])
     if after is not None:
-        ran_out = F.col("day") <= F.to_date(_time(after) - F.lit(wait))
+        ran_out = F.col("month") <= F.trunc(_time(after) - F.lit(wait), "month")
         if before is not None:
-            ran_out &= F.col("day") >= F.to_date(_time(before) - F.lit(wait))
+            ran_out &= F.col("month") >= F.trunc(_time(before) - F.lit(wait), "month")
         touched = touched | ran_out
     brought = new.select("id", F.lit(True).alias("brought"))
     judged = _merged(changes.where(touched)).withColumn("status", _status(wait, _time(after)))
