@@ -73,14 +73,14 @@ def sampled_mismatch_rate(
     target_key = resolve_columns(target, target_key or key)
     width = len(key)
     sampled = key_states(source.sample(withReplacement=False, fraction=fraction, seed=seed), key, rows)
-    names = [f"__k{i}" for i in range(width)]
+    names, digest = [f"__k{i}" for i in range(width)], ["__digest0", "__digest1"]
     # Only target rows whose key was sampled are rendered and grouped.
     wanted = sampled.select(*[F.col(n).alias(k) for n, k in zip(names, target_key)])
     tgt = key_states(target.join(wanted, list(target_key), "left_semi"), target_key, rows)
-    t = tgt.select(*names, F.col("__rows").alias("__trows"), F.col("__digest").alias("__tdigest"))
+    t = tgt.select(*names, F.col("__rows").alias("__trows"), F.struct(*digest).alias("__tdigest"))
     joined = sampled.join(t, names, "left")
     bad = (
-        F.col("__trows").isNull() | (F.col("__trows") > 1) | (F.col("__digest") != F.col("__tdigest"))
+        F.col("__trows").isNull() | (F.col("__trows") > 1) | (F.struct(*digest) != F.col("__tdigest"))
     )
     summary = joined.agg(
         F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("sampled_rows"),

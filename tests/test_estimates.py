@@ -39,3 +39,10 @@ def test_sampled_rate_within_bound(spark):
     exact = diff.row_diff(src, tgt, ["k"]).count() / 20_000
     m = got["sampled_rows"]
     assert abs(got["rate_estimate"] - exact) <= 4 * math.sqrt(exact * (1 - exact) / m) + 1 / m
+
+
+def test_whole_sample_counts_every_kind_of_bad_row(spark):
+    src = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k long, v string")
+    tgt = spark.createDataFrame([(1, "a"), (2, "x"), (3, "c"), (3, "c")], "k long, v string")
+    got = approx.sampled_mismatch_rate(src, tgt, ["k"], fraction=1.0).first()
+    assert tuple(got) == (4, 3, 0.75)
