@@ -5,36 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.functions.canonical import canonical_row, digest_parts
+from concordia.functions.canonical import canonical_row
 from concordia.operators.checksums import RowOptions
 
-_DIGEST = ["digest0", "digest1"]
-
-
-def _texts(df: DataFrame, rows: RowOptions) -> DataFrame:
-    """Each row's canonical text and digest."""
-    row = canonical_row(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)
-    first, second = digest_parts(F.col("canonical_row"))
-    return df.select(row.alias("canonical_row")).select("canonical_row", first.alias("digest0"), second.alias("digest1"))
-
 
 def unequal_copies(source: DataFrame, target: DataFrame, rows: RowOptions = RowOptions()) -> DataFrame:
     """Canonical rows that the two sides hold a different number of times.
 
-    Returns canonical_row, source_copies and target_copies.  Rows are counted
-    by the 128-bit digest of their text, added up before they move, so a row
-    stored many times costs no more than others and texts stay in place.
-    Only the texts of digests whose counts differ are then fetched.
+    Returns canonical_row, source_copies and target_copies.  Each row is
+    rendered once and counted by its text.  Copies are added up before they
+    move, so a row stored many times costs no more than others.
     """
-    sides = _texts(source, rows).withColumn("source", F.lit(1)).unionByName(
-        _texts(target, rows).withColumn("source", F.lit(0))
-    )
-    counts = sides.groupBy(*_DIGEST).agg(
+
+    def texts(df: DataFrame, source_copies: int) -> DataFrame:
+        row = canonical_row(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)
+        return df.select(row.alias("canonical_row"), F.lit(source_copies).alias("source"))
+
+    counts = texts(source, 1).unionByName(texts(target, 0)).groupBy("canonical_row").agg(
         F.sum("source").cast("long").alias("source_copies"),
         F.sum(1 - F.col("source")).cast("long").alias("target_copies"),
     )
-    differing = counts.where("source_copies <> target_copies")
-    texts = (
-        sides.join(differing, _DIGEST, "left_semi").groupBy(*_DIGEST).agg(F.first("canonical_row").alias("canonical_row"))
-    )
-    return texts.join(differing, _DIGEST).select("canonical_row", "source_copies", "target_copies")
+    return counts.where("source_copies <> target_copies")

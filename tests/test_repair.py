@@ -145,3 +145,13 @@ def test_a_date_is_checked_again_without_touching_others(spark, scratch):
     check_dates(source.where("day is null"), source.where("day is null"), ["id"], "day", store, [three, None], chunks=4)
     assert accepted() == {None: True, one: True, two: True}
     assert date_report(spark, store).agg(F.sum("source_rows")).first()[0] == sum(1 for i, d, _ in rows() if d is None or d.date() != three)
+
+
+def test_keyless_comparison_reads_each_side_once(spark, scratch):
+    from concordia.operators.multisets import unequal_copies
+
+    for side, values in (("source", ["a", "a", "b"]), ("target", ["a", "b", "b", "c"])):
+        spark.createDataFrame([(v,) for v in values], "v string").write.parquet(f"{scratch}/{side}")
+    found = unequal_copies(*[spark.read.parquet(f"{scratch}/{side}") for side in ("source", "target")])
+    assert sorted(map(tuple, found.collect())) == [("a", 2, 1), ("b", 1, 2), ("c", 0, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
