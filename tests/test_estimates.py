@@ -46,3 +46,16 @@ def test_whole_sample_counts_every_kind_of_bad_row(spark):
     tgt = spark.createDataFrame([(1, "a"), (2, "x"), (3, "c"), (3, "c")], "k long, v string")
     got = approx.sampled_mismatch_rate(src, tgt, ["k"], fraction=1.0).first()
     assert tuple(got) == (4, 3, 0.75)
+
+
+def test_order_estimate_agrees_with_all_orders(spark, sf001):
+    from concordia.jobs import drill, estimates
+
+    got = estimates.sampled_mismatch_rate(spark, sf001).first()
+    orders = spark.read.parquet(f"{sf001}/src_orders.parquet").count()
+    bad = drill.diff_summary(spark, sf001).where("table_name = 'ORDERS'").first()
+    extra_copies = diff.duplicate_keys(spark.read.parquet(f"{sf001}/tgt_orders.parquet"), ["order_id"]).count()
+    assert bad["duplicate"] == extra_copies  # every repeated key is on the source too
+    exact = (bad["missing"] + bad["changed"] + bad["duplicate"]) / orders
+    m = got["sampled_rows"]
+    assert m > 0 and abs(got["rate_estimate"] - exact) <= 4 * math.sqrt(exact * (1 - exact) / m) + 1 / m
