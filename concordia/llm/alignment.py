@@ -27,7 +27,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.llm.common import saved, worker_cache
+from concordia.llm.common import LARGE_ROWS, saved, worker_cache
 from concordia.llm.encoding import SPLIT, BytePairs
 
 CHUNK_BYTES = 2_000_000  # texts are joined to chunks of about this size; a longer text is a chunk of its own
@@ -212,7 +212,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
     fields = [f.split(" ") for f in _LINKED.split(", ")]
     schema = pa.schema([(n, pa.list_(kinds[t[6:-1]]) if t.startswith("array") else kinds[t]) for n, t in fields])
-    linked = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(link, _LINKED), "token-links")
+    linked = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(link, _LINKED), "token-links", LARGE_ROWS)
 
     asked = linked.select("chunk", F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "x"))
     asked = asked.select("chunk", "place", F.col("x.pairs").alias("pair"), F.col("x.documents").alias("documents"))

@@ -18,7 +18,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+# Parquet looks at the size of what it holds only every hundred rows or more, and Spark reads
+# as many at once.  Rows of several megabytes need a look at each, and small groups.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+
+
+def saved(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder below the shared checkpoint folder and reread it.
 
     Later steps read the files, so a lost executor costs a reread and never a
@@ -26,7 +31,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -363,3 +363,15 @@ def test_empty_tables_give_empty_results(empty, spark):
     assert passages.drop_repeats(empty).count() == 0
     assert encoding.encode(empty, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def test_large_rows_are_saved_in_small_groups(spark):
+    import pyarrow.parquet as pq
+
+    from concordia.llm.common import LARGE_ROWS, saved
+
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(500_000)), lambda x: F.xxhash64(x, "id"))
+    rows = saved(spark.range(0, 20, numPartitions=1).select("id", numbers.alias("numbers")), "large-rows", LARGE_ROWS)
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in rows.inputFiles()]
+    assert rows.count() == 20
+    assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) <= 8
