@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from concordia.functions.canonical import FRACTION_DIGITS, render_value, type_class
 from concordia.operators.checksums import RowOptions, resolve_columns
-from concordia.operators.diff import row_diff
+from concordia.operators.diff import row_diff, with_keys
 
 # Causes in the order in which they are tried; the first that applies counts.
 CAUSES = ("late", "blank", "lost", "truncated", "unicode", "case", "hours", "cent", "other")
@@ -48,15 +48,15 @@ def differing_fields(
     key = resolve_columns(source, key)
     target_key = resolve_columns(target, target_key or key)
     changed = row_diff(source, target, key, target_key, rows).where("kind = 'changed'")
-    wanted = changed.select(*[F.col(f"`{k}`").alias(f"__w{i}") for i, k in enumerate(key)])
+    wanted = changed.select(*[F.col(f"`{k}`") for k in key]).checkpoint(eager=True)
 
     def side(df: DataFrame, keys: Sequence[str], name: str, *extra: Column) -> DataFrame:
         values = [
             render_value(F.col(f"`{f.name}`"), f.dataType, empty_as_null=rows.empty_as_null, escape=False)
             for f in df.schema.fields
         ]
-        held = df.select(*[F.col(f"`{k}`").alias(f"{name}{i}") for i, k in enumerate(keys)], F.array(*values).alias(name), *extra)
-        return held.join(wanted, [F.col(f"{name}{i}").eqNullSafe(F.col(f"__w{i}")) for i in range(len(keys))], "left_semi")
+        parts = [F.col(f"`{k}`").alias(f"{name}{i}") for i, k in enumerate(keys)]
+        return with_keys(df, keys, wanted).select(*parts, F.array(*values).alias(name), *extra)
 
     s = side(source, key, "__s", (F.lit(False) if late is None else F.coalesce(late, F.lit(False))).alias("late"))
     t = side(target, target_key, "__t")

@@ -126,3 +126,14 @@ def test_column_drift_counts_changed_columns(spark, planted):
         for r in diff.column_drift(as_frame(spark, src), as_frame(spark, tgt), ["id"]).collect()
     }
     assert drift == {(2, "name"): 1, (3, "amount"): 2}
+
+
+def test_rows_of_wanted_keys_drop_out_before_the_join(spark):
+    from concordia.operators.diff import with_keys
+
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (0, "e")], "k int, v string")
+    wanted = spark.createDataFrame([(1,), (1,), (None,), (9,)], "id long")
+    found = with_keys(rows, ["k"], wanted)
+    assert sorted(r.v for r in found.collect()) == ["a", "b", "d"]
+    # A semi-join would be moved below the bitmap's join and shuffle every row.
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
