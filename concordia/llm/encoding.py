@@ -14,6 +14,7 @@ import json
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -35,6 +36,7 @@ from concordia.session import scratch_path
 # The split of byte-level tokenizers: contractions, words, numbers, other marks, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_RANK = 1 << 40
+SHORT = (8, 12, 16, 24, 32)  # words up to these lengths merge together
 
 
 def _byte_letters() -> dict[str, int]:
@@ -82,7 +84,15 @@ class BytePairs:
             if len(token) == 1:
                 self.bytes[token[0]] = i
         rows = sorted((a << 32 | b, rank, merged) for (a, b), (rank, merged) in self.merges.items())
-        self.pairs, self.ranks, self.merged = np.array([*rows, (1 << 62, NO_RANK, 0)], np.int64).T
+        self.pairs, self.ranks, self.merged = np.array([*rows, (1 << 62, NO_RANK, 0)], np.int64).T.copy()
+        # The place in these lists of each two bytes.
+        self.starts = self.places(*np.meshgrid(self.bytes, self.bytes, indexing="ij")).astype(np.int32)
+
+    def places(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Where the merges of two ids stand in the list of pairs; its last place for those that don't merge."""
+        key = np.where((a < 0) | (b < 0), -1, a << 32 | b)
+        at = np.searchsorted(self.pairs, key)
+        return np.where(self.pairs[at] == key, at, len(self.pairs) - 1)
 
     def merge(self, word: bytes) -> bytes:
         """A word's ids, packed as little-endian 32-bit integers.
@@ -120,12 +130,8 @@ class BytePairs:
         places = np.arange(width)
         ids = np.where(places < lengths[:, None], self.bytes[letters], -1)
 
-        def look_up(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            key = np.where((a < 0) | (b < 0), -1, a << 32 | b)
-            at = np.searchsorted(self.pairs, key)
-            return np.where(self.pairs[at] == key, at, len(self.pairs) - 1)
-
-        found = look_up(ids[:, :-1], ids[:, 1:])
+        inside = places[1:] < lengths[:, None]
+        found = np.where(inside, self.starts[letters[:, :-1], letters[:, 1:]], len(self.pairs) - 1)
         open_rows = np.arange(len(words))
         done = ids.copy()
         while len(open_rows):
@@ -140,9 +146,9 @@ class BytePairs:
             ids = np.take_along_axis(ids, source, 1)
             ids[row, best] = self.merged[pair]
             found = np.take_along_axis(found, np.minimum(source[:, :-1], width - 2), 1)
-            found[row, best] = look_up(ids[row, best], ids[row, np.minimum(best + 1, width - 1)])
+            found[row, best] = self.places(ids[row, best], ids[row, np.minimum(best + 1, width - 1)])
             before = np.maximum(best - 1, 0)
-            found[row, before] = look_up(ids[row, before], ids[row, before + 1])
+            found[row, before] = self.places(ids[row, before], ids[row, before + 1])
         packed = done[done >= 0].astype("<u4").tobytes()
         ends = (4 * np.cumsum((done >= 0).sum(1))).tolist()
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
@@ -178,29 +184,49 @@ class Splitter:
         return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
 
-class Pieces(dict):
-    """Packed ids of the pieces met so far, each with the space before it."""
+class Pieces:
+    """Packed ids of pieces, each with the space before it.
 
-    def __init__(self, pairs: BytePairs, lexicon: Lexicon | None, most: int = 400_000) -> None:
-        self.pairs, self.lexicon, self.most, self.splitter = pairs, lexicon, most, Splitter(pairs)
+    Only pieces of frequent words are remembered from one group of texts to the next.
+    """
 
-    def encode(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words: from the lexicon, or merged now."""
-        found = {w: self.lexicon.find(w.encode()) for w in words} if self.lexicon else dict.fromkeys(words)
-        unseen = [w for w, ids in found.items() if ids is None]
-        for size in (8, 16, 32):
-            some = [w for w in unseen if size // 2 * (size > 8) < len(w.encode()) <= size]
-            found.update(zip(some, self.pairs.merge_all([w.encode() for w in some])))
-        found.update((w, self.pairs.merge(w.encode())) for w in unseen if found[w] is None)
+    def __init__(self, pairs: BytePairs, lexicon: Lexicon | None, most: int = 100_000) -> None:
+        self.pairs, self.lexicon, self.most, self.splitter = pairs, lexicon, most, Splitter(pairs)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, words: set[str]) -> tuple[dict[str, bytes], set[str]]:
+        """Ids of words, from the lexicon or merged now, and which words the lexicon lacks."""
+        spelt = {w: w.encode() for w in words}
+        found = dict(zip(spelt, self.lexicon.find_all([*spelt.values()]))) if self.lexicon else dict.fromkeys(spelt)
+        unseen = sorted((w for w, ids in found.items() if ids is None), key=lambda w: len(spelt[w]))
+        start = 0
+        for size in SHORT:
+            end = bisect_right(unseen, size, start, key=lambda w: len(spelt[w]))
+            found.update(zip(unseen[start:end], self.pairs.merge_all([spelt[w] for w in unseen[start:end]])))
+            start = end
+        found.update((w, self.pairs.merge(spelt[w])) for w in unseen[start:])
+        return found, set(unseen)
+
+    def pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of pieces: remembered, or put together now."""
+        if len(self.known) >= self.most:  # start anew, so that memory stays bounded
+            self.known.clear()
+        known = self.known
+        found = {p: known[p] for p in pieces if p in known}
+        new = {p: f" {p}" for p in pieces if p not in known}
+        words = {p: self.splitter.words(piece) for p, piece in new.items() if not p.isalpha()}
+        ids, rare = self.encode({piece for p, piece in new.items() if p not in words}.union(*words.values()))
+        for p, piece in new.items():
+            if p in words:
+                found[p] = b"".join([ids[w] for w in words[p]])
+                if rare.isdisjoint(words[p]):
+                    known[p] = found[p]
+            else:
+                found[p] = ids[piece]
+                if piece not in rare:
+                    known[p] = found[p]
         return found
 
-    def learn(self, pieces: set[str]) -> None:
-        if len(self) >= self.most:  # start anew, so that memory stays bounded
-            self.clear()
-        new = {p: [f" {p}"] if p.isalpha() else self.splitter.words(f" {p}") for p in pieces - self.keys()}
-        ids = self.encode({w for words in new.values() for w in words})
-        self.update((p, b"".join(map(ids.__getitem__, words))) for p, words in new.items())
-
     def texts(self, texts: list[str], at_once: int = 500) -> list[bytes]:
         """Packed ids of whole texts, split ``at_once`` to keep few pieces in memory."""
         return [ids for i in range(0, len(texts), at_once) for ids in self._texts(texts[i : i + at_once])]
@@ -208,16 +234,16 @@ class Pieces(dict):
     def _texts(self, texts: list[str]) -> list[bytes]:
         parts = [self.splitter.parts(t) for t in texts]
         split = [[self.splitter.pieces(x) for x in p[::2]] for p in parts]
-        self.learn({piece for text in split for part in text for piece in part[1:]})
+        known = self.pieces(set().union(*[part[1:] for text in split for part in text]))
         first = {part[0]: self.splitter.words(part[0]) for text in split for part in text}
-        ids = self.encode({w for words in first.values() for w in words})
+        ids, _ = self.encode({w for words in first.values() for w in words})
         out = []
         for text, part in zip(split, parts):
             for i, pieces in enumerate(text):
                 if i:
                     out.append(np.array([self.pairs.special[part[2 * i - 1]]], "<u4").tobytes())
                 out += map(ids.__getitem__, first[pieces[0]])
-                out += map(self.__getitem__, pieces[1:])
+                out += map(known.__getitem__, pieces[1:])
             out.append(None)
         return _joined(out)
 
@@ -240,14 +266,16 @@ def word_counts(docs: DataFrame, pairs: BytePairs, text: str = "text", most: int
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, pieces = Splitter(pairs), Counter()
+        splitter, first, others = Splitter(pairs), Counter(), Counter()
 
         def rows() -> pa.RecordBatch:
-            words: Counter = Counter()
-            for piece, n in pieces.items():
-                for word in [piece] if piece[1:].isalpha() else splitter.words(piece):
+            words: Counter = Counter({f" {p}": n for p, n in others.items() if p.isalpha()})
+            split = [(p, n) for p, n in first.items()] + [(f" {p}", n) for p, n in others.items() if not p.isalpha()]
+            for piece, n in split:
+                for word in splitter.words(piece):
                     words[word] += n
-            pieces.clear()
+            first.clear()
+            others.clear()
             return pa.RecordBatch.from_pydict(
                 {"word": pa.array(words.keys(), pa.string()), "n": pa.array(words.values(), pa.int64())}
             )
@@ -255,10 +283,10 @@ def word_counts(docs: DataFrame, pairs: BytePairs, text: str = "text", most: int
         for batch in batches:
             for value in batch.column(0).to_pylist():
                 for part in splitter.parts(value or "")[::2]:
-                    first, *others = splitter.pieces(part)
-                    pieces[first] += 1
-                    pieces.update([f" {p}" for p in others])
-                if len(pieces) >= most:
+                    start, *rest = splitter.pieces(part)
+                    first[start] += 1
+                    others.update(rest)
+                if len(first) + len(others) >= most:
                     yield rows()
         yield rows()
 

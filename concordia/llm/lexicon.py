@@ -18,6 +18,8 @@ from array import array
 from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
+
 _HEADER = 16
 
 
@@ -84,26 +86,41 @@ class Lexicon:
 
     def __init__(self, path: str | Path) -> None:
         with open(path, "rb") as file:
-            self._map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        view = memoryview(self._map)
-        arcs, states, words, self._root = view[:_HEADER].cast("I")
-        self._finals = _HEADER + _aligned(arcs)
-        at = (self._finals + _aligned(states)) // 4
-        rest = view[: len(view) // 4 * 4].cast("I")
-        self._first, at = rest[at : at + states + 1], at + states + 1
-        self._target, at = rest[at : at + arcs], at + arcs
-        self._output, at = rest[at : at + arcs], at + arcs
-        self._starts, self._ids = rest[at : at + words + 1], rest[at + words + 1 :]
+            content = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        arcs, states, words, self._root = np.frombuffer(content, np.uint32, 4).tolist()
+        labels = np.frombuffer(content, np.uint8, arcs, _HEADER)
+        self._finals = np.frombuffer(content, np.uint8, states, _HEADER + _aligned(arcs))
+        rest = np.frombuffer(content, np.uint32, offset=_HEADER + _aligned(arcs) + _aligned(states))
+        first, self._target, self._output, self._starts, self._ids = np.split(
+            rest, np.cumsum([states + 1, arcs, arcs, words + 1])
+        )
+        # State and label of each arc as one number, in ascending order; the last is above all.
+        self._arcs = np.append(np.repeat(np.arange(states), np.diff(first)) << 8 | labels, 1 << 62)
+
+    def find_all(self, words: list[bytes]) -> list[bytes | None]:
+        """The ids stored for each word, packed; None if it isn't listed.
+
+        All words take a step through the automaton at once, and those without an arc drop out.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        letters, starts = np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - lengths
+        found: list[bytes | None] = [None] * len(words)
+        word, state, place = np.arange(len(words)), np.full(len(words), self._root), np.zeros(len(words), np.int64)
+        for depth in range(int(lengths.max(initial=0)) + 1):
+            ended = lengths[word] == depth
+            listed = ended & (self._finals[state] > 0)
+            for i, at in zip(word[listed].tolist(), place[listed].tolist()):
+                found[i] = self._ids[self._starts[at] : self._starts[at + 1]].tobytes()
+            word, state, place = word[~ended], state[~ended], place[~ended]
+            step = state << 8 | letters[starts[word] + depth]
+            arc = np.searchsorted(self._arcs, step)
+            known = self._arcs[arc] == step
+            word, arc, place = word[known], arc[known], place[known]
+            if not len(word):
+                break
+            state, place = self._target[arc].astype(np.int64), place + self._output[arc]
+        return found
 
     def find(self, word: bytes) -> bytes | None:
-        """The ids stored for a word, packed; None if it isn't listed."""
-        state, place = self._root, 0
-        for i in range(len(word)):
-            arc = self._map.find(word[i : i + 1], _HEADER + self._first[state], _HEADER + self._first[state + 1])
-            if arc < 0:
-                return None
-            place += self._output[arc - _HEADER]
-            state = self._target[arc - _HEADER]
-        if not self._map[self._finals + state]:
-            return None
-        return self._ids[self._starts[place] : self._starts[place + 1]].tobytes()
+        """``find_all`` for one word."""
+        return self.find_all([word])[0]

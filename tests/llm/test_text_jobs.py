@@ -303,6 +303,19 @@ def test_lexicon_finds_exactly_its_words(scratch):
     lexicon = Lexicon(path)
     assert all(lexicon.find(w) == ids for w, ids in words.items())
     assert lexicon.find(b"zz") is None and lexicon.find(b"") is None
+    assert lexicon.find_all([b"", *words, b"zz"]) == [None, *words.values(), None] and lexicon.find_all([]) == []
+
+
+def test_only_pieces_of_frequent_words_are_remembered(scratch):
+    pairs = encoding.BytePairs.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    path = os.path.join(scratch, "words.bin")
+    with open(path, "wb") as file:
+        file.write(compile_lexicon((w, pairs.merge(w)) for w in (b" often", b",")))
+    pieces = encoding.Pieces(pairs, Lexicon(path))
+    texts = [f"Once often, often x{i} " + "long" * i for i in range(100)]
+    ids = pieces.texts(texts)
+    assert set(pieces.known) == {"often", "often,"}
+    assert pieces.texts(texts) == ids and [encoding.text_of(x, pairs.tokens) for x in ids] == texts
 
 
 def test_nearest_vectors_recall(spark):
