@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +42,6 @@ def _hex(number: Column, digits: int) -> Column:
     return F.lpad(F.hex(number), digits, "0")
 
 
-def _number(digits: Column) -> Column:
-    return F.conv(digits, 16, 10).cast("long")
-
-
 def row_versions(df: DataFrame, key: Sequence[str], rows: RowOptions = RowOptions()) -> DataFrame:
     """``key_text`` and ``row_hash`` of every row."""
     row = canonical_row(df, rows.columns, empty_as_null=rows.empty_as_null, escape=rows.escape)
@@ -70,19 +67,31 @@ def summary(versions: DataFrame, parts: int, width: int, salt: int = 0) -> DataF
         _hex(F.octet_length("key_text"), 6),
         F.rpad(F.hex(F.encode("key_text", "UTF-8")), 6 * words - _HEAD, "0"),
     )
-    places = [_number(F.substring("digest", 13 + 4 * i, 4)) % CELLS + i * CELLS for i in range(PLACES)]
+    names = [f"w{i}" for i in range(words)]
+
+    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Part, cells and numbers of each version, from its digest and text."""
+        for batch in batches:
+            digests, texts = (
+                np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(batch.num_rows, size).astype(np.int64)
+                for column, size in zip(batch.columns, (16, 3 * words))
+            )
+            pairs = digests[:, 0::2] << 8 | digests[:, 1::2]
+            cells = pairs[:, 3 : 3 + PLACES] % CELLS + np.arange(PLACES) * CELLS
+            sums = texts[:, 0::3] << 16 | texts[:, 1::3] << 8 | texts[:, 2::3]
+            columns = [(pairs[:, 6] << 16 | pairs[:, 7]) % parts, *cells.T, *sums.T]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], ["part", *places, *names])
+
+    places = [f"place{i}" for i in range(PLACES)]
     placed = (
         versions.withColumn("digest", digest)
-        .select("digest", text.alias("text"))
-        .select(
-            (_number(F.substring("digest", 25, 8)) % parts).alias("part"),
-            F.array(*places).alias("cells"),
-            *[_number(F.substring("text", 6 * i + 1, 6)).alias(f"w{i}") for i in range(words)],
-        )
+        .select(F.unhex("digest"), F.unhex(text))
+        .mapInArrow(numbers, ", ".join(f"{c} long" for c in ["part", *places, *names]))
     )
-    sums = [F.sum(f"w{i}").alias(f"w{i}") for i in range(words)]
     return (
-        placed.withColumn("cell", F.explode("cells")).groupBy("part", "cell").agg(F.count(F.lit(1)).alias("copies"), *sums)
+        placed.withColumn("cell", F.explode(F.array(*places)))
+        .groupBy("part", "cell")
+        .agg(F.count(F.lit(1)).alias("copies"), *[F.sum(c).alias(c) for c in names])
     )
 
 
@@ -167,10 +176,15 @@ def sketch_diff(
 
     Returns key_text, row_hash and surplus.  Each side is summed up by itself,
     and only the written summaries meet.  Copies without differences, or
-    without rows, give no rows.
+    without rows, give no rows.  Rows are rendered once; a larger summary
+    starts from the versions that each side has kept.
     """
     spark = source.sparkSession
     sides = {"source": row_versions(source, key, rows), "target": row_versions(target, target_key, rows)}
+    kept = scratch_path(spark, "versions")
+    for name, side in sides.items():
+        side.write.parquet(f"{kept}/{name}")
+        sides[name] = spark.read.schema(side.schema).parquet(f"{kept}/{name}")
     width, parts, salt = max(key_bytes(side) for side in sides.values()), 4, 0
     while True:
         folder = scratch_path(spark, "summaries")

@@ -48,3 +48,17 @@ def test_equal_and_empty_tables_give_no_rows(spark):
     assert by_summary(rows, rows, ["id"]) == {}
     assert by_summary(empty, empty, ["id"]) == {}
     assert list(by_summary(rows, empty, ["id"]).values()) == [-500]
+
+
+def test_rows_are_rendered_once_however_many_summaries_it_takes(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(v):
+        reads.add(1)
+        return v
+
+    rows = spark.range(9000).select("id", F.lit("n").alias("name"), F.lit("x").alias("v"))
+    other = rows.withColumn("v", F.lit("y"))
+    assert len(by_summary(rows.withColumn("v", counted("v")), other, ["id"])) == 18_000
+    assert reads.value == 9000
