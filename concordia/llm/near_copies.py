@@ -12,6 +12,11 @@ set with too few of these signs with single ones as well.  Only pairs without
 any rare 5-gram in common are left then; they consist almost wholly of common
 ones and are nearly equal in size, so they meet by size and regions of all
 their 5-grams.
+
+A family of edited copies shares 5-grams that are rare in a large corpus and
+common in the family.  Where a signature still brings together more than a
+few sets that are not known to be linked, these sets sign again, with only
+what is rare among themselves.
 """
 
 from __future__ import annotations
@@ -35,6 +40,7 @@ FACTOR = np.uint64(0xD6E8FEB86659FD93)
 COMMON = 1 / 200  # share of the documents that makes a slot common
 FIRST_LETTERS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks for the first n of eight bytes
 LONG_WORD = 64
+CROWD = 32  # how many sets with one signature are compared with each other; only speed depends on it
 FINE = 1.07  # growth of the size bands for sets of common grams
 
 
@@ -127,8 +133,12 @@ def signatures(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
     The last bit is no part of a signature: it marks a guest, which looks for
     smaller sets than itself and has no business with other guests.
     """
+    return signatures_by(grams, grams[~common[grams & np.uint64(SLOTS - 1)]])
+
+
+def signatures_by(grams: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """Signatures of a set of which these grams are rare.  All sets that are to meet must call the same grams rare."""
     size, out, enough = len(grams), [], True
-    rare = grams[~common[grams & np.uint64(SLOTS - 1)]]
     for band in range(band_of(size), band_of(5 * size // 4) + 1):
         # Similar sets differ by a ninth of their joint size at most; here is the largest partner in this band.
         apart = (size + min(5 * size // 4, largest(band))) // 9
@@ -303,6 +313,49 @@ def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     return near.join(a, "a").join(b, "b").filter(100 * both >= 80 * union).select("a", "b")
 
 
+def _apart(signs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows whose signature brings together nodes of several groups, with their ``root``.
+
+    ``members`` is how many nodes have the signature, and ``other`` one of
+    them in another group, a different one for each signature.
+    """
+    rows = signs.select("sign", "guest", "node").join(roots, "node", "left").select("sign", "guest", "node", F.coalesce("root", "node").alias("root")).distinct()
+    place = F.struct("root", F.xxhash64("sign", "node"), "node")
+    mixed = rows.groupBy("sign").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("members"))
+    other = F.when(F.col("root") == F.col("low.root"), F.col("high.node")).otherwise(F.col("low.node")).alias("other")
+    return rows.join(mixed.filter("low.root < high.root"), "sign").select("sign", "guest", "node", "root", "members", other)
+
+
+def _signed_again(docs: DataFrame, nodes: DataFrame, crowd: DataFrame) -> DataFrame:
+    """New signatures for the nodes in ``crowd``, by the grams that at most ``CROWD`` of them have.
+
+    Similar nodes of the crowd share one of these too, and one that holds a
+    rare gram brings no more than ``CROWD`` nodes together.
+    """
+    sets = saved(_gram_sets(docs, nodes.join(crowd, "node", "left_semi")).join(crowd, "node", "left_semi"), "near-crowd")
+    grams = sets.select("node", F.explode("grams").alias("gram"))
+    common = grams.groupBy("gram").agg(F.count("*").alias("n")).filter(F.col("n") > CROWD)
+    marked = grams.join(common, "gram", "left_semi").groupBy("node").agg(F.collect_list("gram").alias("common"))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signs = []
+            for i in range(batch.num_rows):
+                grams, common = (batch.column(c)[i].values.to_numpy().view(np.uint64) for c in (1, 2))
+                signs.append(signatures_by(grams, np.setdiff1d(grams, common, assume_unique=True)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signs, pa.list_(pa.int64()))], names=["node", "signatures"])
+
+    common = F.coalesce("common", F.array().cast("array<long>"))
+    signs = sets.join(marked, "node", "left").select("node", "grams", common).mapInArrow(sign, "node long, signatures array<long>")
+    # Hashed once more, as the old signatures of other nodes stay in use beside these.
+    return _split(signs.select("node", F.explode("signatures").alias("sign"))).withColumn("sign", F.xxhash64("sign"))
+
+
+def _split(signs: DataFrame) -> DataFrame:
+    """Signatures without their last bit, and this as ``guest``."""
+    return signs.select(F.shiftright("sign", 1).alias("sign"), (F.col("sign").bitwiseAND(1) == 1).alias("guest"), "node")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Group documents by links of 80% overlap.
 
@@ -313,7 +366,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     A first pass checks each document against the one it shares most
     signatures with, which joins nearly all members of a large family; a
-    second checks every pair that shares a signature and is still apart.
+    second checks it against one document of another group for each
+    signature.  The last checks every pair that shares a signature and is
+    still apart.
     """
     nodes = saved(_nodes(docs, common_slots(docs)), "near-nodes")
     signs = nodes.filter("signatures is not null").select(F.explode("signatures").alias("sign"), "node", "rare")
@@ -326,12 +381,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = saved(_similar(docs, nodes, pairs.select("a", "b")), "near-links")
     roots = components(links)
 
-    guest = (F.col("sign").bitwiseAND(1) == 1).alias("guest")
-    placed = met.join(roots, "node", "left").select(F.shiftright("sign", 1).alias("sign"), guest, "node", F.coalesce("root", "node").alias("root")).distinct()
-    mixed = placed.groupBy("sign").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    placed = saved(placed.join(mixed.select("sign"), "sign"), "near-apart")
-    a, b = (placed.select("sign", F.col("node").alias(x), F.col("root").alias(f"root_{x}"), F.col("guest").alias(f"guest_{x}")) for x in "ab")
-    apart = a.join(b, "sign").filter("root_a < root_b and not (guest_a and guest_b)").select("a", "b").distinct()
+    placed = saved(_apart(_split(met), roots), "near-apart")
+    pairs = placed.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    links = saved(links.union(_similar(docs, nodes, pairs)), "near-links")
+    roots = components(links)
+
+    placed = saved(_apart(placed, roots), "near-apart")
+    crowd = saved(placed.filter(F.col("members") > CROWD).select("node").distinct(), "near-crowd")
+    again = _apart(_signed_again(docs, nodes, crowd), roots).withColumn("signed_again", F.lit(False))
+    placed = placed.filter(F.col("members") <= CROWD).join(crowd.withColumn("signed_again", F.lit(True)), "node", "left")
+    placed = saved(placed.fillna(False, "signed_again").unionByName(again), "near-apart")
+    # Two nodes that signed again meet by their new signatures only.
+    a, b = (placed.select("sign", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "guest", "signed_again")]) for x in "ab")
+    apart = a.join(b, "sign").filter("root_a < root_b and not (guest_a and guest_b) and not (signed_again_a and signed_again_b)")
+    apart = apart.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     roots = components(links.union(_similar(docs, nodes, apart)))
 
     known = nodes.groupBy("node").agg(F.min("doc_id").alias("least")).filter("node is not null")

@@ -154,6 +154,28 @@ def test_texts_around_one_passage_are_not_all_compared():
     assert not any(meet(a, b) for i, a in enumerate(signs) for b in signs[:i])
 
 
+def test_family_of_unlike_copies_is_not_all_compared(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    words = np.array([f"w{i}" for i in range(300)], object)
+    texts = []
+    for i in range(160):  # made-up copies of one text, each with words of its own; two of them are alike
+        copy = words.copy()
+        copy[draw.choice(300, 14, replace=False)] = [f"x{i}y{j}" for j in range(14)]
+        texts.append(" ".join(copy))
+    texts.append(texts[7] + " end")
+    compared, similar = [], near_copies._similar
+
+    def counted(docs, nodes, pairs):
+        compared.append(pairs.count())
+        return similar(docs, nodes, pairs)
+
+    monkeypatch.setattr(near_copies, "COMMON", 1)  # as in a corpus so large that the family is a small part
+    monkeypatch.setattr(near_copies, "_similar", counted)
+    rows = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i for i in range(160)} | {160: 7}
+    assert compared[-1] < 160
+
+
 def test_repeated_passages_equal_a_scan(docs, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
